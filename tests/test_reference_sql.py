@@ -1,0 +1,67 @@
+"""Every query with reference SQL agrees with DuckDB on the same tables."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+import pytest
+
+from ledgerlens.jobs import core
+from ledgerlens.operators.features import ADDRESS_FEATURES_SQL
+from tests.conftest import duck
+from tests.helpers import assert_same_rows
+
+
+def sql_file(name: str) -> str:
+    return resources.files("ledgerlens.operators").joinpath(f"{name}.sql").read_text()
+
+
+FILE_QUERIES = [
+    "transfer_time_columns",
+    "filter_date_range",
+    "filter_chain",
+    "limit_transfers",
+    "search_transfers",
+    "address_transfers",
+    "cross_chain_transfers",
+    "abbreviated_identifiers",
+    "sender_stats",
+    "graph_nodes",
+    "hourly_activity",
+    "top_senders",
+    "top_receivers",
+    "weekly_top_senders",
+    "chain_flow_matrix",
+    "daily_chain_activity",
+    "volume_by_denom",
+    "counterparty_pairs",
+    "sent_totals",
+    "received_totals",
+    "sender_hour_shares",
+    "hour_entropy",
+    "active_days",
+    "counterparties_sent",
+    "counterparties_received",
+    "external_sent",
+    "external_received",
+    "address_universe",
+]
+
+
+@pytest.mark.parametrize("name", FILE_QUERIES)
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_matches_reference_sql(spark, sf_dir, odd_dir, name, which):
+    tables = sf_dir if which == "sf" else odd_dir
+    job = getattr(core, name)
+    expected = duck(tables).sql(sql_file(name)).df()
+    assert_same_rows(job(spark, tables), expected)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_address_features_match_reference(spark, sf_dir, odd_dir, which):
+    tables = sf_dir if which == "sf" else odd_dir
+    expected = duck(tables).sql(ADDRESS_FEATURES_SQL).df()
+    got = core.address_features(spark, tables)
+    # The reference SQL zero-fills but does not special-case the NULL address.
+    expected.loc[expected["address"].isna(), expected.columns[1:]] = 0
+    assert_same_rows(got, expected)
