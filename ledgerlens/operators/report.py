@@ -11,7 +11,12 @@ from ledgerlens.functions.ordering import transfer_order
 from ledgerlens.functions.text import abbreviate
 from ledgerlens.operators.features import address_features
 from ledgerlens.operators.filters import DateLike, filter_date_range, with_transfer_columns
-from ledgerlens.operators.scoring import DEFAULT_WEIGHT, scored_addresses, top_weighted_nodes
+from ledgerlens.operators.scoring import (
+    DEFAULT_WEIGHT,
+    TOP_WEIGHTED_NODES_SQL,
+    scored_addresses,
+    top_weighted_nodes,
+)
 from ledgerlens.schema import REPORT_NODE_COLUMNS, TRANSFER_COLUMNS
 
 # Above this many top addresses the lookup side is shuffled instead of broadcast.
@@ -89,3 +94,31 @@ def top_nodes_report(
     if not abbreviate_ids:
         return RankingReport(report_nodes(top, length=None), related)
     return RankingReport(report_nodes(top), abbreviated_identifiers(related))
+
+
+_TRANSFER_LIST = ", ".join(f'"{c}"' for c in TRANSFER_COLUMNS)
+_TRANSFER_ORDER = ", ".join(f'"{c}"' for c in (
+    "timestamp", "txhash", "fromAddress", "toAddress", "amount", "type", "denom", "dpDenom",
+    "fromChain", "fromChainId", "toChain", "toChainId"))
+
+# Reference SQL (DuckDB) of the report over all transfers at default weights.
+TOP_NODES_REPORT_SQL = f"""
+SELECT rank, left(address, 5) AS address, chain, tier, final_score, sent_tx_count, recv_tx_count,
+       total_sent, total_received
+FROM ({TOP_WEIGHTED_NODES_SQL})
+"""
+
+RELATED_TRANSFERS_SQL = f"""
+SELECT {_TRANSFER_LIST}, DATE '1970-01-01' + CAST(floor("timestamp" / 86400000) AS INTEGER) AS date
+FROM transfers
+WHERE fromAddress IN (SELECT address FROM ({TOP_WEIGHTED_NODES_SQL}) WHERE address IS NOT NULL)
+   OR toAddress IN (SELECT address FROM ({TOP_WEIGHTED_NODES_SQL}) WHERE address IS NOT NULL)
+ORDER BY {_TRANSFER_ORDER}
+LIMIT 100
+"""
+
+TOP_NODES_REPORT_TRANSFERS_SQL = f"""
+SELECT left(txhash, 5) AS txhash, fromAddress, toAddress, amount, "timestamp", type, denom, dpDenom,
+       fromChain, fromChainId, toChain, toChainId, date
+FROM ({RELATED_TRANSFERS_SQL})
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.ordering import score_order
 from ledgerlens.functions.text import chain_prefix
+from ledgerlens.operators.features import ADDRESS_FEATURES_SQL
 from ledgerlens.operators.summaries import _ranked
 from ledgerlens.schema import FEATURE_COLUMNS, NORM_COLUMNS, SCORED_COLUMNS
 
@@ -151,19 +152,6 @@ def tier_distribution(scored: DataFrame) -> DataFrame:
     return scored.groupBy("tier").agg(F.count(F.lit(1)).alias("addresses"))
 
 
-__all__ = [
-    "NORM_COLUMNS",
-    "address_chain",
-    "feature_bounds",
-    "normalized_features",
-    "scored_addresses",
-    "tier_distribution",
-    "tier_expr",
-    "top_weighted_nodes",
-    "weighted_scores",
-]
-
-
 def _scored_sql(features_sql: str, w_batch: float = 50.0, w_count: float = 50.0, w_amount: float = 50.0) -> str:
     """DuckDB text of the scored table over a feature query, for reference checks."""
     feats = list(FEATURE_COLUMNS)
@@ -196,3 +184,32 @@ SELECT w.*,
        ELSE substr(address, 1, strpos(address, '.') - 1) END AS chain
 FROM w
 """
+
+
+# Reference SQL (DuckDB) of the scored table and of the queries built on it.
+SCORED_ADDRESSES_SQL = _scored_sql(ADDRESS_FEATURES_SQL)
+
+NORMALIZED_FEATURES_SQL = f"""
+SELECT address, {", ".join(FEATURE_COLUMNS)}, {", ".join(NORM_COLUMNS)}
+FROM ({SCORED_ADDRESSES_SQL})
+"""
+
+BATCH_QUANT_SCORE_SQL = f"SELECT address, batch_quant_score FROM ({SCORED_ADDRESSES_SQL})"
+TX_COUNT_SCORE_SQL = f"SELECT address, tx_count_score FROM ({SCORED_ADDRESSES_SQL})"
+TX_AMOUNT_SCORE_SQL = f"SELECT address, tx_amount_score FROM ({SCORED_ADDRESSES_SQL})"
+WEIGHTED_FINAL_SCORE_SQL = f"""
+SELECT address, batch_quant_score, tx_count_score, tx_amount_score, final_score
+FROM ({SCORED_ADDRESSES_SQL})
+"""
+ADDRESS_TIER_SQL = f"SELECT address, final_score, tier FROM ({SCORED_ADDRESSES_SQL})"
+ADDRESS_CHAIN_SQL = f"SELECT address, chain FROM ({SCORED_ADDRESSES_SQL})"
+TIER_DISTRIBUTION_SQL = f"""
+SELECT tier, count(*) AS addresses FROM ({SCORED_ADDRESSES_SQL}) GROUP BY tier
+"""
+TOP_WEIGHTED_NODES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY round(final_score, 6) DESC, address ASC NULLS LAST) AS INTEGER) AS rank,
+       {", ".join(SCORED_COLUMNS)}
+FROM ({SCORED_ADDRESSES_SQL})
+ORDER BY rank
+LIMIT 10
+"""

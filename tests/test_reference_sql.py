@@ -7,6 +7,7 @@ from importlib import resources
 import pytest
 
 from ledgerlens.jobs import core
+from ledgerlens.operators import report, scoring
 from ledgerlens.operators.features import ADDRESS_FEATURES_SQL
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
@@ -62,6 +63,28 @@ def test_address_features_match_reference(spark, sf_dir, odd_dir, which):
     tables = sf_dir if which == "sf" else odd_dir
     expected = duck(tables).sql(ADDRESS_FEATURES_SQL).df()
     got = core.address_features(spark, tables)
-    # The reference SQL zero-fills but does not special-case the NULL address.
-    expected.loc[expected["address"].isna(), expected.columns[1:]] = 0
     assert_same_rows(got, expected)
+
+
+CONSTANT_QUERIES = {
+    "normalized_features": scoring.NORMALIZED_FEATURES_SQL,
+    "batch_quant_score": scoring.BATCH_QUANT_SCORE_SQL,
+    "tx_count_score": scoring.TX_COUNT_SCORE_SQL,
+    "tx_amount_score": scoring.TX_AMOUNT_SCORE_SQL,
+    "weighted_final_score": scoring.WEIGHTED_FINAL_SCORE_SQL,
+    "address_tier": scoring.ADDRESS_TIER_SQL,
+    "address_chain": scoring.ADDRESS_CHAIN_SQL,
+    "tier_distribution": scoring.TIER_DISTRIBUTION_SQL,
+    "top_weighted_nodes": scoring.TOP_WEIGHTED_NODES_SQL,
+    "top_nodes_report": report.TOP_NODES_REPORT_SQL,
+    "top_nodes_report_transfers": report.TOP_NODES_REPORT_TRANSFERS_SQL,
+    "related_transfers": report.RELATED_TRANSFERS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CONSTANT_QUERIES))
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_scores_match_reference_sql(spark, sf_dir, odd_dir, name, which):
+    tables = sf_dir if which == "sf" else odd_dir
+    expected = duck(tables).sql(CONSTANT_QUERIES[name]).df()
+    assert_same_rows(getattr(core, name)(spark, tables), expected)
