@@ -21,6 +21,8 @@ So the whole table costs one scan and two shuffles, whatever the skew.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,40 +146,50 @@ def address_universe(transfers: DataFrame) -> DataFrame:
     )
 
 
-def _legs(transfers: DataFrame) -> DataFrame:
-    """Four legs per transfer, see the module docstring."""
+def transfer_legs(transfers: DataFrame, keys: Sequence[str] = (), dated: bool = False) -> DataFrame:
+    """Four legs per transfer, see the module docstring.
+
+    ``keys`` are columns of ``transfers`` (a week, a period) carried on every
+    leg. With ``dated`` every leg keeps the transfer's UTC date, so the grain
+    can later be restricted to any date range before it is folded.
+    """
     ext = external_condition()
     txhash, amount = F.col("txhash"), F.col("amount")
     none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
-    none_i, none_date = F.lit(None).cast("int"), F.lit(None).cast("date")
+    none_i = F.lit(None).cast("int")
+    date = utc_date("timestamp")
+    flow_date = date if dated else F.lit(None).cast("date")
 
-    def leg(kind, address, cp, hour, date, hashv, amountv, extv):
+    def leg(kind, address, cp, hour, day, hashv, amountv, extv):
         return F.struct(
             F.lit(kind).cast("tinyint").alias("kind"),
             address.alias("address"),
             cp.alias("cp"),
             hour.alias("hour"),
-            date.alias("date"),
+            day.alias("date"),
             hashv.alias("txhash"),
             amountv.alias("amount"),
             extv.alias("ext"),
         )
 
     frm, to = F.col("fromAddress"), F.col("toAddress")
-    hour, date = utc_hour("timestamp"), utc_date("timestamp")
+    hour = utc_hour("timestamp")
     legs = F.array(
-        leg(SENT, frm, to, none_i, none_date, txhash, amount, ext),
-        leg(RECEIVED, to, frm, none_i, none_date, txhash, amount, ext),
-        leg(HOUR, frm, none_s, hour, none_date, none_s, none_d, F.lit(False)),
+        leg(SENT, frm, to, none_i, flow_date, txhash, amount, ext),
+        leg(RECEIVED, to, frm, none_i, flow_date, txhash, amount, ext),
+        leg(HOUR, frm, none_s, hour, flow_date, none_s, none_d, F.lit(False)),
         leg(DAY, frm, none_s, none_i, date, none_s, none_d, F.lit(False)),
     )
-    return transfers.select(F.inline(legs))
+    return transfers.select(*keys, F.inline(legs))
+
 
+GRAIN_KEYS = ("address", "kind", "cp", "hour", "date")
 
-def _grain(transfers: DataFrame) -> DataFrame:
-    """Legs aggregated by their full key: the only shuffle of the raw rows."""
+
+def leg_grain(legs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Legs aggregated by ``keys`` + their full key: the only shuffle of the raw rows."""
     ext = F.col("ext")
-    return _legs(transfers).groupBy("address", "kind", "cp", "hour", "date").agg(
+    return legs.groupBy(*keys, *GRAIN_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("txhash").alias("n"),
         F.sum("amount").alias("amt"),
@@ -186,18 +198,25 @@ def _grain(transfers: DataFrame) -> DataFrame:
     )
 
 
-def address_features(transfers: DataFrame) -> DataFrame:
-    """All twelve features per address, zero-filled, in report column order.
+def regrain(grain: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge grain rows that differ only in the date of a flow or hour leg.
 
-    One row per address of ``address_universe``. A self-transfer counts as
-    both sent and received. The NULL address keeps its row with every feature
-    0, since it still takes part in the min-max scaling of the scores.
+    Used after a dated grain has been matched to date ranges: per range the
+    counterparties and hour buckets must be counted once, not once per day.
+    Day legs keep their date, so counting them still gives distinct days.
     """
-    require_columns(
-        transfers,
-        ["txhash", "fromAddress", "toAddress", "amount", "timestamp", "fromChain", "toChain"],
-        "transfer log",
+    day = F.when(F.col("kind") == DAY, F.col("date")).alias("date")
+    return grain.groupBy(*keys, "address", "kind", "cp", "hour", day).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("n").alias("n"),
+        F.sum("amt").alias("amt"),
+        F.sum("ext_n").alias("ext_n"),
+        F.sum("ext_amt").alias("ext_amt"),
     )
+
+
+def fold_features(grain: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Fold grain rows into the twelve zero-filled features per ``keys`` + address."""
     kind = F.col("kind")
 
     def on(k: int, value: str) -> Column:
@@ -206,7 +225,7 @@ def address_features(transfers: DataFrame) -> DataFrame:
     def distinct_rows(k: int, key: str) -> Column:
         return F.count(F.when((kind == k) & F.col(key).isNotNull(), F.lit(1)))
 
-    folded = _grain(transfers).groupBy("address").agg(
+    folded = grain.groupBy(*keys, "address").agg(
         F.sum(on(SENT, "n")).alias("sent_tx_count"),
         F.sum(on(SENT, "amt")).alias("total_sent"),
         F.sum(on(RECEIVED, "n")).alias("recv_tx_count"),
@@ -229,7 +248,31 @@ def address_features(transfers: DataFrame) -> DataFrame:
         value = F.coalesce(F.col(name).cast(kind_of), zero)
         return F.when(is_null_address, zero).otherwise(value).alias(name)
 
-    return folded.select("address", *[filled(c) for c in FEATURE_COLUMNS])
+    return folded.select(*keys, "address", *[filled(c) for c in FEATURE_COLUMNS])
+
+
+_NEEDED = ["txhash", "fromAddress", "toAddress", "amount", "timestamp", "fromChain", "toChain"]
+
+
+def address_features(transfers: DataFrame) -> DataFrame:
+    """All twelve features per address, zero-filled, in report column order.
+
+    One row per address of ``address_universe``. A self-transfer counts as
+    both sent and received. The NULL address keeps its row with every feature
+    0, since it still takes part in the min-max scaling of the scores.
+    """
+    require_columns(transfers, _NEEDED, "transfer log")
+    return fold_features(leg_grain(transfer_legs(transfers)))
+
+
+def address_features_by(transfers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``address_features`` computed separately for each value of ``keys``.
+
+    Each transfer belongs to one group (its week, its period), so this is the
+    same two-shuffle plan with the group columns added to every key.
+    """
+    require_columns(transfers, [*_NEEDED, *keys], "transfer log")
+    return fold_features(leg_grain(transfer_legs(transfers, keys), keys), keys)
 
 
 # Reference SQL (DuckDB) for the zero-filled feature table, written as the

@@ -44,19 +44,26 @@ ENGLISH_TIERS: Mapping[str, str] = {
 }
 
 
-def feature_bounds(features: DataFrame) -> DataFrame:
-    """One row: ``min_<f>`` and ``max_<f>`` of each of the twelve features."""
+def feature_bounds(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``min_<f>`` and ``max_<f>`` of each feature: one row, or one row per group."""
     aggs = []
     for c in FEATURE_COLUMNS:
         aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
-    return features.agg(*aggs)
+    return features.groupBy(*keys).agg(*aggs)
 
 
-def normalized_features(features: DataFrame) -> DataFrame:
-    """Add ``norm_<f> = (f - min) / (max - min)``, divisor 1 when max equals min."""
-    bounds = feature_bounds(features)
-    # A global aggregate always has exactly one row, so this broadcast is bounded.
-    joined = features.join(F.broadcast(bounds), how="inner")
+def normalized_features(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``norm_<f> = (f - min) / (max - min)``, divisor 1 when max equals min.
+
+    Bounds are global, or per group of ``keys`` (a week, a date range).
+    """
+    bounds = feature_bounds(features, keys)
+    if keys:
+        # One bounds row per group; adaptive execution broadcasts it when small.
+        joined = features.join(bounds, list(keys), "inner")
+    else:
+        # A global aggregate always has exactly one row, so this broadcast is bounded.
+        joined = features.join(F.broadcast(bounds), how="inner")
     norms = []
     for c in FEATURE_COLUMNS:
         lo, hi = F.col(f"min_{c}"), F.col(f"max_{c}")
@@ -94,38 +101,66 @@ def tier_expr(score: Column, bounds: Sequence[tuple[float, str]] = TIER_BOUNDS,
     return F.when(score.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(lowest)))
 
 
-def scored_addresses(
-    features: DataFrame,
-    batch_quant_weight: float = DEFAULT_WEIGHT,
-    tx_count_weight: float = DEFAULT_WEIGHT,
-    tx_amount_weight: float = DEFAULT_WEIGHT,
+Weight = float | Column
+
+
+def _weight(w: Weight) -> Column:
+    return w if isinstance(w, Column) else F.lit(float(w))
+
+
+def final_score_expr(batch: Weight, count: Weight, amount: Weight) -> Column:
+    """Weighted sum of the three part scores; each weight is divided by 100."""
+    return (
+        F.col("batch_quant_score") * (_weight(batch) / F.lit(100.0))
+        + F.col("tx_count_score") * (_weight(count) / F.lit(100.0))
+        + F.col("tx_amount_score") * (_weight(amount) / F.lit(100.0))
+    )
+
+
+def with_part_scores(normed: DataFrame) -> DataFrame:
+    return normed.select(
+        "*",
+        batch_quant_expr().alias("batch_quant_score"),
+        tx_count_expr().alias("tx_count_score"),
+        tx_amount_expr().alias("tx_amount_score"),
+    )
+
+
+def with_final_score(
+    parts: DataFrame,
+    batch_quant_weight: Weight = DEFAULT_WEIGHT,
+    tx_count_weight: Weight = DEFAULT_WEIGHT,
+    tx_amount_weight: Weight = DEFAULT_WEIGHT,
     tier_bounds: Sequence[tuple[float, str]] = TIER_BOUNDS,
     lowest_tier: str = LOWEST_TIER,
 ) -> DataFrame:
-    """Features + twelve ``norm_`` columns + four scores + tier + chain (31 columns)."""
-    normed = normalized_features(features)
-    batch, count, amount = batch_quant_expr(), tx_count_expr(), tx_amount_expr()
-    final = (
-        batch * F.lit(float(batch_quant_weight) / 100)
-        + count * F.lit(float(tx_count_weight) / 100)
-        + amount * F.lit(float(tx_amount_weight) / 100)
-    )
-    parts = normed.select(
+    """Add ``final_score``, ``tier`` and ``chain``; weights may be columns."""
+    final = final_score_expr(batch_quant_weight, tx_count_weight, tx_amount_weight)
+    return parts.withColumn("final_score", final).select(
         "*",
-        batch.alias("batch_quant_score"),
-        count.alias("tx_count_score"),
-        amount.alias("tx_amount_score"),
-        final.alias("final_score"),
-    )
-    return parts.select(
-        *normed.columns,
-        "batch_quant_score",
-        "tx_count_score",
-        "tx_amount_score",
-        "final_score",
         tier_expr(F.col("final_score"), tier_bounds, lowest_tier).alias("tier"),
         chain_prefix("address").alias("chain"),
-    ).select(*SCORED_COLUMNS)
+    )
+
+
+def scored_addresses(
+    features: DataFrame,
+    batch_quant_weight: Weight = DEFAULT_WEIGHT,
+    tx_count_weight: Weight = DEFAULT_WEIGHT,
+    tx_amount_weight: Weight = DEFAULT_WEIGHT,
+    tier_bounds: Sequence[tuple[float, str]] = TIER_BOUNDS,
+    lowest_tier: str = LOWEST_TIER,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Features + twelve ``norm_`` columns + four scores + tier + chain (31 columns).
+
+    With ``keys`` the scaling is done per group and the keys lead the columns.
+    """
+    parts = with_part_scores(normalized_features(features, keys))
+    scored = with_final_score(
+        parts, batch_quant_weight, tx_count_weight, tx_amount_weight, tier_bounds, lowest_tier
+    )
+    return scored.select(*keys, *SCORED_COLUMNS)
 
 
 def weighted_scores(scored: DataFrame) -> DataFrame:
@@ -137,14 +172,14 @@ def address_chain(universe: DataFrame) -> DataFrame:
     return universe.select("address", chain_prefix("address").alias("chain"))
 
 
-def top_weighted_nodes(scored: DataFrame, top_n: int = 10) -> DataFrame:
-    """The ``top_n`` best addresses with rank, all 31 scored columns after it.
+def top_weighted_nodes(scored: DataFrame, top_n: int = 10, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``top_n`` best addresses (per group of ``keys``) with rank, then all 31 columns.
 
     Ranked by final score rounded to six decimals, descending, then address
     ascending with NULL last.
     """
-    ranked = _ranked(scored, score_order(), int(top_n))
-    return ranked.select(F.col("rank").cast("int").alias("rank"), *SCORED_COLUMNS)
+    ranked = _ranked(scored, score_order(), int(top_n), list(keys) or None)
+    return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), *SCORED_COLUMNS)
 
 
 def tier_distribution(scored: DataFrame) -> DataFrame:
