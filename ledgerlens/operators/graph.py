@@ -1,7 +1,7 @@
 """The transfer graph: PageRank, weakly connected components, two-hop reach.
 
 Vertices are the non-NULL addresses, edges the transfers between them. The
-iterative algorithms run as DataFrame joins and aggregates; every few rounds
+iterative algorithms run as DataFrame joins and aggregates; after every round
 the current state is checkpointed to the session's shared checkpoint folder,
 which cuts the lineage and lets a lost executor resume from the last
 checkpoint instead of from the first round.
@@ -87,14 +87,14 @@ def address_pagerank(
                 (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dmass") / F.lit(n))).alias("pr"),
             )
         )
-        if i % check_every == 0 or i == max_iter:
-            new = new.checkpoint()
+        # Each round reads the ranks three times, so the plan would triple per
+        # round; checkpointing every round keeps it one round deep.
+        new = new.checkpoint()
+        ranks = new.drop("old")
+        if i % check_every == 0:
             delta = new.agg(F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr"))).first()[0]
-            ranks = new.drop("old")
             if delta is not None and delta < tol:
                 break
-        else:
-            ranks = new.drop("old")
     return ranks.select("address", F.col("pr").alias("pagerank"))
 
 
