@@ -198,23 +198,6 @@ def leg_grain(legs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def regrain(grain: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge grain rows that differ only in the date of a flow or hour leg.
-
-    Used after a dated grain has been matched to date ranges: per range the
-    counterparties and hour buckets must be counted once, not once per day.
-    Day legs keep their date, so counting them still gives distinct days.
-    """
-    day = F.when(F.col("kind") == DAY, F.col("date")).alias("date")
-    return grain.groupBy(*keys, "address", "kind", "cp", "hour", day).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("n").alias("n"),
-        F.sum("amt").alias("amt"),
-        F.sum("ext_n").alias("ext_n"),
-        F.sum("ext_amt").alias("ext_amt"),
-    )
-
-
 def fold_features(grain: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Fold grain rows into the twelve zero-filled features per ``keys`` + address."""
     kind = F.col("kind")
@@ -240,6 +223,11 @@ def fold_features(grain: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.sum(on(RECEIVED, "ext_amt")).alias("external_recv_tx_amount"),
     )
     folded = folded.withColumn("hour_entropy", entropy_bits(F.col("hour_counts")))
+    return zero_filled(folded, keys)
+
+
+def zero_filled(folded: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The twelve features in order, missing values 0, all 0 for the NULL address."""
     is_null_address = F.col("address").isNull()
 
     def filled(name: str) -> Column:
@@ -251,6 +239,72 @@ def fold_features(grain: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return folded.select(*keys, "address", *[filled(c) for c in FEATURE_COLUMNS])
 
 
+# Features over many date ranges at once --------------------------------------
+
+# Stands for a missing date when ordering a pair's active dates.
+_BEFORE_ALL = "0001-01-01"
+
+
+def dated_grain(transfers: DataFrame) -> DataFrame:
+    """The dated leg grain, each row with the previous active date of its leg key.
+
+    ``prev_date`` is the date of the same (address, kind, counterparty, hour)
+    on its previous active day (a missing date sorts first); NULL when there
+    is none. It lets a range count each counterparty once, on its first day
+    in the range, without regrouping the grain per range.
+    """
+    grain = leg_grain(transfer_legs(transfers, dated=True))
+    key = Window.partitionBy("address", "kind", "cp", "hour").orderBy(F.col("date").asc_nulls_first())
+    day = F.coalesce(F.col("date"), F.lit(_BEFORE_ALL).cast("date"))
+    return grain.withColumn("prev_date", F.lag(day).over(key))
+
+
+def features_per_range(matched: DataFrame) -> DataFrame:
+    """Features per (``range_key``, address) from dated grain rows matched to ranges.
+
+    ``matched`` is ``dated_grain`` joined to the days of each range, carrying
+    ``range_key`` and ``range_start`` (NULL when the range is open at the
+    start). Sums add up over days; a counterparty counts on the row whose
+    previous active day lies before the range; day rows are one per date; the
+    hour histogram is summed per range before the entropy is taken.
+    """
+    kind = F.col("kind")
+    first_in_range = F.col("prev_date").isNull() | (
+        F.col("range_start").isNotNull() & (F.col("prev_date") < F.col("range_start"))
+    )
+
+    def on(k: int, value: str) -> Column:
+        return F.when(kind == k, F.col(value))
+
+    def new_cp(k: int) -> Column:
+        return F.count(F.when((kind == k) & F.col("cp").isNotNull() & first_in_range, F.lit(1)))
+
+    keys = ["range_key", "address"]
+    flows = matched.where(kind != HOUR).groupBy(*keys).agg(
+        F.sum(on(SENT, "n")).alias("sent_tx_count"),
+        F.sum(on(SENT, "amt")).alias("total_sent"),
+        F.sum(on(RECEIVED, "n")).alias("recv_tx_count"),
+        F.sum(on(RECEIVED, "amt")).alias("total_received"),
+        F.count(F.when((kind == DAY) & F.col("date").isNotNull(), F.lit(1))).alias("active_days_count"),
+        new_cp(SENT).alias("counterparty_count_sent"),
+        new_cp(RECEIVED).alias("counterparty_count_recv"),
+        F.sum(on(SENT, "ext_n")).alias("external_sent_tx_count"),
+        F.sum(on(SENT, "ext_amt")).alias("external_sent_tx_amount"),
+        F.sum(on(RECEIVED, "ext_n")).alias("external_recv_tx_count"),
+        F.sum(on(RECEIVED, "ext_amt")).alias("external_recv_tx_amount"),
+    )
+    hours = (
+        matched.where(kind == HOUR)
+        .groupBy(*keys, "hour")
+        .agg(F.sum("rows").alias("c"))
+        .groupBy(*keys)
+        .agg(entropy_bits(F.collect_list("c")).alias("hour_entropy"))
+    )
+    joined = flows.join(hours, (flows["range_key"] == hours["range_key"]) & flows["address"].eqNullSafe(hours["address"]), "left")
+    folded = joined.select(flows["range_key"], flows["address"], *[c for c in FEATURE_COLUMNS if c != "hour_entropy"], "hour_entropy")
+    return zero_filled(folded, ["range_key"])
+
+
 _NEEDED = ["txhash", "fromAddress", "toAddress", "amount", "timestamp", "fromChain", "toChain"]
 
 
