@@ -329,32 +329,43 @@ def address_features_by(transfers: DataFrame, keys: Sequence[str]) -> DataFrame:
     return fold_features(leg_grain(transfer_legs(transfers, keys), keys), keys)
 
 
-# Reference SQL (DuckDB) for the zero-filled feature table, written as the
-# separate aggregates joined to the address universe, unlike the plan above.
-ADDRESS_FEATURES_SQL = """
+def features_sql(source: str = "transfers", key: str | None = None) -> str:
+    """Reference SQL (DuckDB) of the zero-filled feature table over ``source``.
+
+    Written as separate aggregates joined to the address universe, unlike the
+    plan above. With ``key`` (a column of ``source``) the table is computed
+    per key value and the key leads the columns.
+    """
+    kk = "k, " if key else ""
+    kx = f"{key} AS k, " if key else ""
+
+    def on(t: str) -> str:
+        return f"u.k = {t}.k AND " if key else ""
+
+    return f"""
 WITH t AS (
-  SELECT *, DATE '1970-01-01' + CAST(floor("timestamp" / 86400000) AS INTEGER) AS d,
+  SELECT *, {kx}DATE '1970-01-01' + CAST(floor("timestamp" / 86400000) AS INTEGER) AS d,
          CAST(floor((("timestamp" % 86400000) + 86400000) % 86400000 / 3600000) AS INTEGER) AS h,
          (fromChain IS NOT NULL AND toChain IS NOT NULL AND fromChain <> toChain) AS ext
-  FROM transfers
+  FROM {source}
 ), u AS (
-  SELECT fromAddress AS address FROM t UNION SELECT toAddress FROM t
+  SELECT {kk}fromAddress AS address FROM t UNION SELECT {kk}toAddress FROM t
 ), s AS (
-  SELECT fromAddress AS a, count(txhash) AS n, sum(amount) AS amt, count(DISTINCT d) AS days,
+  SELECT {kk}fromAddress AS a, count(txhash) AS n, sum(amount) AS amt, count(DISTINCT d) AS days,
          count(DISTINCT toAddress) AS cps,
          count(CASE WHEN ext THEN txhash END) AS en, sum(CASE WHEN ext THEN amount END) AS ea
-  FROM t GROUP BY 1
+  FROM t GROUP BY ALL
 ), r AS (
-  SELECT toAddress AS a, count(txhash) AS n, sum(amount) AS amt, count(DISTINCT fromAddress) AS cps,
+  SELECT {kk}toAddress AS a, count(txhash) AS n, sum(amount) AS amt, count(DISTINCT fromAddress) AS cps,
          count(CASE WHEN ext THEN txhash END) AS en, sum(CASE WHEN ext THEN amount END) AS ea
-  FROM t GROUP BY 1
+  FROM t GROUP BY ALL
 ), hb AS (
-  SELECT fromAddress AS a, h, count(*) AS c FROM t GROUP BY 1, 2
+  SELECT {kk}fromAddress AS a, h, count(*) AS c FROM t GROUP BY ALL
 ), e AS (
-  SELECT a, 0.0 - sum(p * log2(p)) AS ent
-  FROM (SELECT a, c / sum(c) OVER (PARTITION BY a) AS p FROM hb) GROUP BY a
+  SELECT {kk}a, 0.0 - sum(p * log2(p)) AS ent
+  FROM (SELECT {kk}a, c / sum(c) OVER (PARTITION BY {kk}a) AS p FROM hb) GROUP BY ALL
 )
-SELECT u.address,
+SELECT {"u.k AS " + key + ", " if key else ""}u.address,
   CAST(coalesce(s.n, 0) AS BIGINT) AS sent_tx_count,
   CAST(coalesce(s.amt, 0) AS DOUBLE) AS total_sent,
   CAST(coalesce(r.n, 0) AS BIGINT) AS recv_tx_count,
@@ -368,7 +379,10 @@ SELECT u.address,
   CAST(coalesce(r.en, 0) AS BIGINT) AS external_recv_tx_count,
   CAST(coalesce(r.ea, 0) AS DOUBLE) AS external_recv_tx_amount
 FROM u
-LEFT JOIN s ON u.address = s.a
-LEFT JOIN r ON u.address = r.a
-LEFT JOIN e ON u.address = e.a
+LEFT JOIN s ON {on("s")}u.address = s.a
+LEFT JOIN r ON {on("r")}u.address = r.a
+LEFT JOIN e ON {on("e")}u.address = e.a
 """
+
+
+ADDRESS_FEATURES_SQL = features_sql()

@@ -187,18 +187,22 @@ def tier_distribution(scored: DataFrame) -> DataFrame:
     return scored.groupBy("tier").agg(F.count(F.lit(1)).alias("addresses"))
 
 
-def _scored_sql(features_sql: str, w_batch: float = 50.0, w_count: float = 50.0, w_amount: float = 50.0) -> str:
-    """DuckDB text of the scored table over a feature query, for reference checks."""
+def scored_sql(features_sql: str, w_batch: float = 50.0, w_count: float = 50.0, w_amount: float = 50.0,
+               key: str | None = None) -> str:
+    """DuckDB text of the scored table over a feature query, scaled globally or per ``key``."""
     feats = list(FEATURE_COLUMNS)
     bounds = ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in feats)
     norms = ",\n  ".join(
         f"({c} - lo_{c}) / CASE WHEN hi_{c} = lo_{c} THEN 1.0 ELSE CAST(hi_{c} - lo_{c} AS DOUBLE) END AS norm_{c}"
         for c in feats
     )
+    group = f" GROUP BY {key}" if key else ""
+    select_key = f"{key}, " if key else ""
+    join = f"f JOIN b USING ({key})" if key else "f, b"
     return f"""
 WITH f AS ({features_sql}),
-b AS (SELECT {bounds} FROM f),
-n AS (SELECT f.*, {norms} FROM f, b),
+b AS (SELECT {select_key}{bounds} FROM f{group}),
+n AS (SELECT f.*, {norms} FROM {join}),
 s AS (
   SELECT n.*,
     0.5 * (1 - norm_hour_entropy) + 0.3 * norm_active_days_count
@@ -222,7 +226,7 @@ FROM w
 
 
 # Reference SQL (DuckDB) of the scored table and of the queries built on it.
-SCORED_ADDRESSES_SQL = _scored_sql(ADDRESS_FEATURES_SQL)
+SCORED_ADDRESSES_SQL = scored_sql(ADDRESS_FEATURES_SQL)
 
 NORMALIZED_FEATURES_SQL = f"""
 SELECT address, {", ".join(FEATURE_COLUMNS)}, {", ".join(NORM_COLUMNS)}
@@ -248,3 +252,11 @@ FROM ({SCORED_ADDRESSES_SQL})
 ORDER BY rank
 LIMIT 10
 """
+
+TOP_NODES_PER_CHAIN_SQL = f"""
+SELECT chain, rank, address, final_score, tier FROM (
+  SELECT chain, CAST(row_number() OVER (PARTITION BY chain ORDER BY round(final_score, 6) DESC, address ASC NULLS LAST)
+         AS INTEGER) AS rank, address, final_score, tier
+  FROM ({SCORED_ADDRESSES_SQL})
+) WHERE rank <= 5
+"""

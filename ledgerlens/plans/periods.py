@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.ordering import score_order
 from ledgerlens.functions.time import utc_date, week_start
-from ledgerlens.operators.features import address_features_by
+from ledgerlens.operators.features import address_features_by, features_sql
 from ledgerlens.operators.filters import date_range_condition
-from ledgerlens.operators.scoring import DEFAULT_WEIGHT, scored_addresses, top_weighted_nodes
+from ledgerlens.operators.scoring import DEFAULT_WEIGHT, scored_addresses, scored_sql, top_weighted_nodes
 from ledgerlens.operators.summaries import _ranked
 
 
@@ -74,3 +74,34 @@ def tier_changes_between_periods(
     return joined.select(
         address.alias("address"), "tier_before", "score_before", "tier_after", "score_after", changed.alias("changed")
     )
+
+
+_WEEKLY_SOURCE = """(SELECT *, CAST(date_trunc('week', DATE '1970-01-01'
+    + CAST(floor("timestamp" / 86400000) AS INTEGER)) AS DATE) AS week_start
+  FROM transfers WHERE "timestamp" IS NOT NULL)"""
+
+# Reference SQL (DuckDB): each week scored on its own rows.
+WEEKLY_TOP_NODES_SQL = f"""
+SELECT week_start, rank, address, final_score, tier FROM (
+  SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start
+         ORDER BY round(final_score, 6) DESC, address ASC NULLS LAST) AS INTEGER) AS rank,
+         address, final_score, tier
+  FROM ({scored_sql(features_sql(_WEEKLY_SOURCE, "week_start"), key="week_start")})
+) WHERE rank <= 10
+"""
+
+_PERIOD_SOURCE = """(SELECT *, CASE
+    WHEN "timestamp" >= 1740960000000 AND "timestamp" < 1743379200000 THEN 'before'
+    WHEN "timestamp" >= 1743379200000 AND "timestamp" < 1745798400000 THEN 'after' END AS period
+  FROM transfers)"""
+
+# Reference SQL (DuckDB): tiers in 2025-03-03..2025-03-30 against 2025-03-31..2025-04-27.
+TIER_CHANGES_BETWEEN_PERIODS_SQL = f"""
+WITH s AS ({scored_sql(features_sql("(SELECT * FROM " + _PERIOD_SOURCE + " WHERE period IS NOT NULL)", "period"), key="period")}),
+b AS (SELECT address, tier, final_score FROM s WHERE period = 'before'),
+a AS (SELECT address, tier, final_score FROM s WHERE period = 'after')
+SELECT coalesce(b.address, a.address) AS address, b.tier AS tier_before, b.final_score AS score_before,
+       a.tier AS tier_after, a.final_score AS score_after,
+       coalesce(b.tier IS NOT NULL AND a.tier IS NOT NULL AND b.tier <> a.tier, false) AS changed
+FROM b FULL OUTER JOIN a ON b.address IS NOT DISTINCT FROM a.address
+"""

@@ -11,9 +11,9 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators.features import address_features
+from ledgerlens.operators.features import address_features, features_sql
 from ledgerlens.operators.filters import DateLike, filter_date_range
-from ledgerlens.operators.scoring import DEFAULT_WEIGHT, scored_addresses
+from ledgerlens.operators.scoring import DEFAULT_WEIGHT, scored_addresses, scored_sql
 from ledgerlens.functions.time import to_date
 from ledgerlens.schema import SCORED_COLUMNS, TRANSFER_COLUMNS
 
@@ -41,3 +41,9 @@ def write_scored_snapshot(
     path = snapshot_path(root, start_date, end_date, weights)
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*SCORED_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the snapshot for 2025-03-03..2025-05-04 at default weights.
+SCORED_ADDRESS_SNAPSHOT_SQL = scored_sql(
+    features_sql('(SELECT * FROM transfers WHERE "timestamp" >= 1740960000000 AND "timestamp" < 1746403200000)')
+)

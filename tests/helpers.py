@@ -48,8 +48,26 @@ def same_values(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
     return a == b
 
 
+def _epoch_micros(series: pd.Series) -> pd.Series:
+    values = pd.to_datetime(series, utc=True)
+    return values.map(lambda v: None if pd.isna(v) else int(v.value // 1000))
+
+
 def assert_same_rows(spark_df, reference: pd.DataFrame, ordered: bool = False, rel: float = 1e-9):
-    """Spark DataFrame vs pandas reference: same columns, same rows (as multisets)."""
+    """Spark DataFrame vs pandas reference: same columns, same rows (as multisets).
+
+    Timestamps are compared as instants (epoch microseconds), whatever zone
+    either side renders them in.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+
+    stamps = [f.name for f in spark_df.schema.fields if isinstance(f.dataType, TimestampType)]
+    if stamps:
+        spark_df = spark_df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in spark_df.columns])
+        reference = reference.copy()
+        for c in stamps:
+            reference[c] = _epoch_micros(reference[c])
     got = spark_df.toPandas()
     assert list(got.columns) == list(reference.columns), (list(got.columns), list(reference.columns))
     cols = list(got.columns)

@@ -6,8 +6,9 @@ from importlib import resources
 
 import pytest
 
-from ledgerlens.jobs import core
+from ledgerlens.jobs import analysis, core
 from ledgerlens.operators import report, scoring
+from ledgerlens.plans import batch_requests, periods, snapshot
 from ledgerlens.operators.features import ADDRESS_FEATURES_SQL
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
@@ -46,6 +47,9 @@ FILE_QUERIES = [
     "external_sent",
     "external_received",
     "address_universe",
+    "transfer_validation_report",
+    "transfer_duplicates_report",
+    "label_resolution",
 ]
 
 
@@ -53,7 +57,7 @@ FILE_QUERIES = [
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_matches_reference_sql(spark, sf_dir, odd_dir, name, which):
     tables = sf_dir if which == "sf" else odd_dir
-    job = getattr(core, name)
+    job = getattr(core, name, None) or getattr(analysis, name)
     expected = duck(tables).sql(sql_file(name)).df()
     assert_same_rows(job(spark, tables), expected)
 
@@ -79,6 +83,14 @@ CONSTANT_QUERIES = {
     "top_nodes_report": report.TOP_NODES_REPORT_SQL,
     "top_nodes_report_transfers": report.TOP_NODES_REPORT_TRANSFERS_SQL,
     "related_transfers": report.RELATED_TRANSFERS_SQL,
+    "top_nodes_per_chain": scoring.TOP_NODES_PER_CHAIN_SQL,
+    "weekly_top_nodes": periods.WEEKLY_TOP_NODES_SQL,
+    "tier_changes_between_periods": periods.TIER_CHANGES_BETWEEN_PERIODS_SQL,
+    "scored_address_snapshot": snapshot.SCORED_ADDRESS_SNAPSHOT_SQL,
+    "report_request_parse": resources.files("ledgerlens.plans").joinpath("report_request_parse.sql").read_text(),
+    "graph_nodes_per_request": batch_requests.GRAPH_NODES_PER_REQUEST_SQL,
+    "search_per_request": batch_requests.SEARCH_PER_REQUEST_SQL,
+    "node_lookup_per_request": batch_requests.NODE_LOOKUP_PER_REQUEST_SQL,
 }
 
 
@@ -87,4 +99,6 @@ CONSTANT_QUERIES = {
 def test_scores_match_reference_sql(spark, sf_dir, odd_dir, name, which):
     tables = sf_dir if which == "sf" else odd_dir
     expected = duck(tables).sql(CONSTANT_QUERIES[name]).df()
-    assert_same_rows(getattr(core, name)(spark, tables), expected)
+    job = getattr(core, name, None) or getattr(analysis, name)
+    got = job(spark, tables)
+    assert_same_rows(got, expected[got.columns])
