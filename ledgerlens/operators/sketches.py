@@ -1,6 +1,7 @@
 """Approximate answers with bounded state: distinct counts, quantiles, heavy hitters.
 
-Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its
+Distinct counts use Spark's HyperLogLog++ aggregate (per sender refined by a
+hash-threshold sample, see ``approx_counterparties``) and quantiles its
 Greenwald-Khanna summary, both mergeable across partitions. Heavy hitters
 use a Misra-Gries summary per partition (``mapInPandas``): each partition
 keeps at most ``capacity`` counters, the summaries are merged by a grouped
@@ -19,12 +20,41 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerlens.functions.time import utc_date
 
 
-def approx_counterparties(transfers: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct receivers per non-NULL sender (HyperLogLog++)."""
-    return (
-        transfers.where(F.col("fromAddress").isNotNull())
-        .groupBy("fromAddress")
-        .agg(F.approx_count_distinct("toAddress", rsd).alias("approx_counterparties"))
+def approx_counterparties(transfers: DataFrame, sample_target: int = 4096, rsd: float = 0.05) -> DataFrame:
+    """Estimated distinct receivers per non-NULL sender, exact for all but the busiest.
+
+    A distinct-value sample with a threshold per sender (a theta sketch):
+
+    1. a coarse HyperLogLog++ estimate ``n`` per sender, in a few hundred
+       bytes of state per sender;
+    2. each sender keeps the receivers whose hash falls below
+       ``theta = min(1, sample_target / n)``, and counts them exactly; the
+       estimate is that count divided by ``theta``.
+
+    A sender with up to about ``sample_target`` receivers is counted
+    exactly; above that the relative error is about ``1/sqrt(sample_target)``
+    (1.6 % by default), and the shuffle carries at most that many receivers
+    per sender instead of every distinct (sender, receiver) pair.
+    """
+    senders = transfers.where(F.col("fromAddress").isNotNull())
+    coarse = senders.groupBy("fromAddress").agg(F.approx_count_distinct("toAddress", rsd).alias("_n"))
+    theta = coarse.select(
+        F.col("fromAddress").alias("_sender"),
+        F.least(F.lit(1.0), F.lit(float(sample_target)) / F.greatest(F.col("_n"), F.lit(1))).alias("_theta"),
+    )
+    unit = F.xxhash64("toAddress").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
+    sampled = (
+        senders.where(F.col("toAddress").isNotNull())
+        .join(theta, F.col("fromAddress") == F.col("_sender"))
+        .where(unit < F.col("_theta"))
+        .groupBy("fromAddress", "_theta")
+        .agg(F.count_distinct("toAddress").alias("_kept"))
+    )
+    est = sampled.select("fromAddress", F.round(F.col("_kept") / F.col("_theta")).cast("bigint").alias("approx_counterparties"))
+    # Senders that only ever sent to NULL keep their row, with 0.
+    every = coarse.select("fromAddress")
+    return every.join(est, "fromAddress", "left").select(
+        "fromAddress", F.coalesce("approx_counterparties", F.lit(0).cast("bigint")).alias("approx_counterparties")
     )
 
 
