@@ -14,7 +14,7 @@ single join:
 3. A second aggregate by address folds the legs with conditional sums. Each
    surviving grain row is unique, so counting rows gives exact distinct
    counterparties and days, and the hour rows (at most 25 per address) give
-   the entropy.
+   the entropy from three order-independent sums.
 
 So the whole table costs one scan and two shuffles, whatever the skew.
 """
@@ -33,20 +33,39 @@ from ledgerlens.schema import FEATURE_COLUMNS, COUNT_FEATURES, require_columns
 SENT, RECEIVED, HOUR, DAY = 0, 1, 2, 3
 
 
-def entropy_bits(counts: Column) -> Column:
-    """Shannon entropy in bits of a histogram given as an array of bucket counts.
+# Exact decimal type for the bucket terms c*log2(c): decimal addition is
+# associative, so the sum, and with it the entropy, does not depend on the
+# order in which partitions are merged.
+_TERM = "decimal(38,14)"
 
-    The array is sorted first so equal histograms give bit-identical results.
-    ``0 - sum`` keeps a one-bucket histogram at exactly 0.0, never -0.0.
+
+def bucket_term(count: Column) -> Column:
+    """``c * log2(c)`` of one histogram bucket, as an exact decimal."""
+    c = count.cast("double")
+    return (c * F.log2(c)).cast(_TERM)
+
+
+def entropy_from_sums(total: Column, terms: Column, buckets: Column) -> Column:
+    """Shannon entropy in bits, ``log2(T) - sum(c log2 c) / T``, from bucket sums.
+
+    Equal to ``-sum p log2 p`` with ``p = c / T``. A histogram with at most
+    one bucket has exactly 0.0 (never -0.0); equal histograms give equal bits.
     """
-    ordered = F.array_sort(counts)
-    total = F.aggregate(ordered, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-    bits = F.aggregate(
-        ordered,
-        F.lit(0.0),
-        lambda acc, x: acc + (x / total) * F.log2(x / total),
-    )
-    return F.lit(0.0) - bits
+    t = total.cast("double")
+    return F.when(F.coalesce(buckets, F.lit(0)) <= 1, F.lit(0.0)).otherwise(F.log2(t) - terms.cast("double") / t)
+
+
+def entropy_aggregates(count: Column, prefix: str = "hour") -> list[Column]:
+    """The three bucket sums ``entropy_from_sums`` needs, as aggregate columns."""
+    return [
+        F.sum(count).alias(f"{prefix}_total"),
+        F.sum(bucket_term(count)).alias(f"{prefix}_terms"),
+        F.count(count).alias(f"{prefix}_buckets"),
+    ]
+
+
+def entropy_of(prefix: str = "hour") -> Column:
+    return entropy_from_sums(F.col(f"{prefix}_total"), F.col(f"{prefix}_terms"), F.col(f"{prefix}_buckets"))
 
 
 def sent_totals(transfers: DataFrame) -> DataFrame:
@@ -88,8 +107,8 @@ def hour_entropy(transfers: DataFrame) -> DataFrame:
     return (
         _sender_hours(transfers)
         .groupBy("fromAddress")
-        .agg(F.collect_list("count").alias("counts"))
-        .select("fromAddress", entropy_bits(F.col("counts")).alias("hour_entropy"))
+        .agg(*entropy_aggregates(F.col("count")))
+        .select("fromAddress", entropy_of().alias("hour_entropy"))
     )
 
 
@@ -213,7 +232,7 @@ def fold_features(grain: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.sum(on(SENT, "amt")).alias("total_sent"),
         F.sum(on(RECEIVED, "n")).alias("recv_tx_count"),
         F.sum(on(RECEIVED, "amt")).alias("total_received"),
-        F.collect_list(on(HOUR, "rows")).alias("hour_counts"),
+        *entropy_aggregates(on(HOUR, "rows")),
         distinct_rows(DAY, "date").alias("active_days_count"),
         distinct_rows(SENT, "cp").alias("counterparty_count_sent"),
         distinct_rows(RECEIVED, "cp").alias("counterparty_count_recv"),
@@ -222,7 +241,7 @@ def fold_features(grain: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.sum(on(RECEIVED, "ext_n")).alias("external_recv_tx_count"),
         F.sum(on(RECEIVED, "ext_amt")).alias("external_recv_tx_amount"),
     )
-    folded = folded.withColumn("hour_entropy", entropy_bits(F.col("hour_counts")))
+    folded = folded.withColumn("hour_entropy", entropy_of())
     return zero_filled(folded, keys)
 
 
@@ -298,7 +317,8 @@ def features_per_range(matched: DataFrame) -> DataFrame:
         .groupBy(*keys, "hour")
         .agg(F.sum("rows").alias("c"))
         .groupBy(*keys)
-        .agg(entropy_bits(F.collect_list("c")).alias("hour_entropy"))
+        .agg(*entropy_aggregates(F.col("c")))
+        .select(*keys, entropy_of().alias("hour_entropy"))
     )
     joined = flows.join(hours, (flows["range_key"] == hours["range_key"]) & flows["address"].eqNullSafe(hours["address"]), "left")
     folded = joined.select(flows["range_key"], flows["address"], *[c for c in FEATURE_COLUMNS if c != "hour_entropy"], "hour_entropy")
