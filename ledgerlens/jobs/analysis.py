@@ -3,15 +3,11 @@ periods, batched request answering, CSV ingest, merge and snapshots."""
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import forecast, graph, labels, learning, quality, sketches
 from ledgerlens.operators import scoring as sc
-from ledgerlens.operators.filters import filter_date_range
 from ledgerlens.plans import batch_requests as br
 from ledgerlens.plans import ingest, merge, periods, requests
 from ledgerlens.plans.snapshot import write_scored_snapshot
@@ -82,6 +78,12 @@ def bot_address_classifier(spark, tables_dir):
     return learning.bot_address_classifier(feats, resolved)
 
 
+def address_label_agreement(spark, tables_dir):
+    feats = feat.address_features(_t(spark, tables_dir))
+    resolved = labels.label_resolution(read_table(spark, tables_dir, "address_labels"))
+    return learning.address_label_agreement(learning.bot_address_classifier(feats, resolved), resolved)
+
+
 def address_behaviour_clusters(spark, tables_dir):
     return learning.address_behaviour_clusters(sc.scored_addresses(feat.address_features(_t(spark, tables_dir))))
 

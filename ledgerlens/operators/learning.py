@@ -90,3 +90,20 @@ def address_behaviour_clusters(scored: DataFrame, k: int = 5, seed: int = 7) ->
     out = assigned.select("address", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))
     sizes = out.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return out.join(sizes, "cluster").select("address", "cluster", "distance", "cluster_size")
+
+
+def address_label_agreement(predictions: DataFrame, resolved_labels: DataFrame) -> DataFrame:
+    """Per resolved label: labelled addresses, how many the classifier calls bots, and the share.
+
+    A label whose addresses are often called bots (or bots rarely called bots)
+    points at noisy labels or at behaviour the features do not capture.
+    """
+    joined = resolved_labels.join(predictions, "address", "inner")
+    return joined.groupBy("label").agg(
+        F.count(F.lit(1)).alias("addresses"),
+        F.count(F.when(F.col("is_bot"), F.lit(1))).alias("flagged_bot"),
+        F.avg("bot_probability").alias("mean_bot_probability"),
+    ).select(
+        "label", "addresses", "flagged_bot", (F.col("flagged_bot") / F.col("addresses")).alias("flagged_share"),
+        "mean_bot_probability",
+    )

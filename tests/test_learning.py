@@ -34,3 +34,13 @@ def test_clusters_cover_every_address(spark, sf_dir):
     assert n == clusters.select("address").distinct().count()
     sizes = clusters.groupBy("cluster").agg(F.max("cluster_size").alias("s"), F.count(F.lit(1)).alias("n")).collect()
     assert all(r.s == r.n for r in sizes)
+
+
+def test_label_agreement_counts_every_resolved_address(spark, sf_dir):
+    agreement = analysis.address_label_agreement(spark, sf_dir).collect()
+    resolved = labels.label_resolution(read_table(spark, sf_dir, "address_labels"))
+    predicted = analysis.bot_address_classifier(spark, sf_dir)
+    assert sum(r.addresses for r in agreement) == resolved.join(predicted, "address").count()
+    assert all(0 <= r.flagged_bot <= r.addresses for r in agreement)
+    bots = [r for r in agreement if r.label == "bot"]
+    assert bots and bots[0].flagged_share >= 0.5
