@@ -19,6 +19,8 @@ from ledgerlens.operators.scoring import (
 )
 from ledgerlens.schema import REPORT_NODE_COLUMNS, TRANSFER_COLUMNS
 
+# Up to this many top addresses both endpoints are tested in one semi-join.
+SEMI_JOIN_ADDRESSES = 1_000
 # Above this many top addresses the lookup side is shuffled instead of broadcast.
 BROADCAST_ADDRESS_LIMIT = 100_000
 
@@ -36,19 +38,23 @@ def abbreviated_identifiers(transfers: DataFrame, length: int = 5) -> DataFrame:
 def transfers_touching(transfers: DataFrame, addresses: DataFrame, expected_rows: int) -> DataFrame:
     """Rows whose sender or receiver is in ``addresses`` (a distinct ``address`` column).
 
-    Two left joins with marker columns keep each matching row exactly once,
-    even when both endpoints match; a NULL address matches nothing. The
-    address side is broadcast when its row count, known from the caller's
-    cap, is small enough.
+    Each matching row is kept once, even when both endpoints match, and a
+    NULL address matches nothing. ``expected_rows`` is the caller's cap on
+    the address rows (the report's ``top_n``). Up to ``SEMI_JOIN_ADDRESSES``
+    of them, one broadcast semi-join tests both endpoints (a handful of
+    comparisons per row, like an IN-list). Beyond that, two hash joins with
+    marker columns, broadcast while the cap allows, else shuffled.
     """
-    keys = addresses.select(F.col("address")).where(F.col("address").isNotNull())
+    keys = addresses.where(F.col("address").isNotNull()).select(F.col("address").alias("_hit"))
+    if expected_rows <= SEMI_JOIN_ADDRESSES:
+        cond = (F.col("fromAddress") == F.col("_hit")) | (F.col("toAddress") == F.col("_hit"))
+        return transfers.join(F.broadcast(keys), cond, "left_semi")
     if expected_rows <= BROADCAST_ADDRESS_LIMIT:
         keys = F.broadcast(keys)
-    by_from = keys.select(F.col("address").alias("_from_hit"))
-    by_to = keys.select(F.col("address").alias("_to_hit"))
-    marked = transfers.join(by_from, transfers["fromAddress"] == by_from["_from_hit"], "left").join(
-        by_to, F.col("toAddress") == by_to["_to_hit"], "left"
+    by_from = transfers.join(keys, F.col("fromAddress") == F.col("_hit"), "left").withColumnRenamed(
+        "_hit", "_from_hit"
     )
+    marked = by_from.join(keys, F.col("toAddress") == F.col("_hit"), "left").withColumnRenamed("_hit", "_to_hit")
     hit = F.col("_from_hit").isNotNull() | F.col("_to_hit").isNotNull()
     return marked.where(hit).drop("_from_hit", "_to_hit")
 

@@ -118,3 +118,13 @@ def test_made_up_lines(spark):
     assert got[9].txhash == "0123" and got[9].amount is None
     bad = {r.line_no: r.reason for r in csv_lines.quarantined_lines(csv_lines.classify_lines(lines)).collect()}
     assert bad == {7: "field_count", 8: "invalid_csv", 2: "no_header"}
+
+
+def test_csv_files_round_trip(spark, sf_dir, tmp_path):
+    lines = read_table(spark, sf_dir, "transfer_csv_lines")
+    pdf = lines.toPandas().sort_values(["file_name", "line_no"])
+    for name, group in pdf.groupby("file_name"):
+        (tmp_path / name).write_text("\n".join(group.line) + "\n", encoding="utf-8", newline="")
+    from_files = csv_lines.read_csv_drops(spark, str(tmp_path))
+    assert from_files.count() == lines.count()
+    assert_same_rows(csv_lines.csv_transfer_scan(from_files), csv_lines.csv_transfer_scan(lines).toPandas())
