@@ -98,11 +98,15 @@ def address_pagerank(
     return ranks.select("address", F.col("pr").alias("pagerank"))
 
 
-def address_components(transfers: DataFrame, max_iter: int = 100) -> DataFrame:
+def address_components(transfers: DataFrame, max_iter: int = 200) -> DataFrame:
     """Weakly connected components, labelled by their least address.
 
-    Minimum-label propagation over undirected, deduplicated links; each
-    round moves every label one hop, so it stops after about the diameter.
+    Minimum-label propagation over undirected, deduplicated links, with
+    pointer jumping: after each propagation step every address takes the
+    label of its label. Labels only decrease and stay inside the component,
+    so the fixed point gives each component its least address; jumping halves
+    label chains, so long paths need about log(length) rounds instead of one
+    round per hop.
     """
     links = (
         transfers.where(
@@ -125,17 +129,23 @@ def address_components(transfers: DataFrame, max_iter: int = 100) -> DataFrame:
             .groupBy(F.col("dst").alias("address"))
             .agg(F.min("component").alias("offer"))
         )
+        stepped = labels.join(offered, "address", "left").select(
+            "address",
+            F.least("component", F.coalesce("offer", F.col("component"))).alias("component"),
+            F.col("component").alias("before"),
+        )
+        of_label = labels.select(F.col("address").alias("component"), F.col("component").alias("jump"))
         new = (
-            labels.join(offered, "address", "left")
+            stepped.join(of_label, "component", "left")
             .select(
                 "address",
-                F.least("component", F.coalesce("offer", F.col("component"))).alias("component"),
-                (F.col("offer") < F.col("component")).alias("moved"),
+                F.least("component", F.coalesce("jump", F.col("component"))).alias("component"),
+                "before",
             )
             .checkpoint()
         )
-        moved = new.where(F.col("moved")).limit(1).count()
-        labels = new.drop("moved")
+        moved = new.where(F.col("component") < F.col("before")).limit(1).count()
+        labels = new.drop("before")
         if moved == 0:
             break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))

@@ -140,3 +140,15 @@ def test_approx_daily_active_within_five_percent(rows):
     for k, v in got.items():
         e = exact[(k - epoch).days]
         assert abs(v - e) <= 0.05 * e
+
+
+def test_components_on_a_long_path(spark):
+    # A made-up chain of 300 addresses, linked in scrambled order, plus a self-transfer loner.
+    names = [f"c.{i:04d}" for i in range(300)]
+    order = list(range(299))
+    order = order[::7] + order[1::7] + order[2::7] + order[3::7] + order[4::7] + order[5::7] + order[6::7]
+    rows = [(names[i + 1], names[i]) for i in order] + [("z.loner", "z.loner")]
+    t = spark.createDataFrame(rows, "fromAddress string, toAddress string")
+    got = {r.address: (r.component, r.component_size) for r in graph.address_components(t).collect()}
+    assert got["z.loner"] == ("z.loner", 1)
+    assert {got[n] for n in names} == {("c.0000", 300)}
