@@ -1,18 +1,19 @@
-"""Merge parsed CSV drops into a versioned, duplicate-free transfer table.
+"""Merge parsed CSV drops into an append-only, duplicate-free transfer table.
 
-The merged table lives under a root folder as numbered versions
-(``version=00001``, ...). A version is complete once Spark's ``_SUCCESS``
-marker is in it; readers always take the newest complete version. A merge:
+The merged table lives under a root folder as numbered parts
+(``part=00001``, ...). A part is complete once Spark's ``_SUCCESS`` marker is
+in it, and the table is the union of its complete parts. A merge:
 
-1. reads the newest complete version, or builds the first one from the raw
-   transfer log with exact copies collapsed;
+1. builds part 1 from the raw transfer log, exact copies collapsed, if the
+   table has no complete part yet;
 2. keeps the incoming rows that are new: distinct over the twelve columns,
-   then a NULL-safe anti-join on all twelve against the current version;
-3. writes current + new rows as the next version, only if there is a new row.
+   then a NULL-safe anti-join on all twelve against the complete parts;
+3. writes them, if there are any, as the next part.
 
-A stop part-way leaves at most an incomplete version, which the next run
-overwrites; rerunning with the same drops finds nothing new and writes
-nothing, so the table never holds a row twice.
+Existing rows are never rewritten. A stop part-way leaves at most an
+incomplete part, which the next run ignores and overwrites; rerunning with
+the same drops finds nothing new and writes nothing, so the table never holds
+a row twice.
 """
 
 from __future__ import annotations
@@ -24,29 +25,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import TRANSFER_COLUMNS
-from ledgerlens.storage import exists, list_children
+from ledgerlens.storage import exists, list_children, remove_own_output
 
-VERSION_PREFIX = "version="
+PART_PREFIX = "part="
 
 
 @dataclass(frozen=True)
 class MergeResult:
-    path: str
-    version: int
+    root: str
+    parts: int
     rows_added: int
 
 
-def _version_path(root: str, version: int) -> str:
-    return posixpath.join(root, f"{VERSION_PREFIX}{version:05d}")
+def _part_path(root: str, part: int) -> str:
+    return posixpath.join(root, f"{PART_PREFIX}{part:05d}")
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
+def complete_parts(spark: SparkSession, root: str) -> list[int]:
     out = []
     for name in list_children(spark, root):
-        if name.startswith(VERSION_PREFIX):
-            v = int(name[len(VERSION_PREFIX):])
-            if exists(spark, posixpath.join(_version_path(root, v), "_SUCCESS")):
-                out.append(v)
+        if name.startswith(PART_PREFIX):
+            n = int(name[len(PART_PREFIX):])
+            if exists(spark, posixpath.join(_part_path(root, n), "_SUCCESS")):
+                out.append(n)
     return sorted(out)
 
 
@@ -64,34 +65,34 @@ def new_rows(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def merge_transfers(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The merged table as a lazy frame: current rows plus the new incoming ones."""
-    return distinct_transfers(current).unionByName(new_rows(distinct_transfers(current), incoming))
+    """The merged table as a lazy frame: distinct current rows plus the new incoming ones."""
+    base = distinct_transfers(current)
+    return base.unionByName(new_rows(base, incoming))
+
+
+def _read_parts(spark: SparkSession, root: str, parts: list[int]) -> DataFrame:
+    return spark.read.parquet(*[_part_path(root, p) for p in parts]).select(*TRANSFER_COLUMNS)
 
 
 def merge_into(spark: SparkSession, root: str, base: DataFrame, incoming: DataFrame) -> MergeResult:
-    """Merge ``incoming`` into the versioned table at ``root``; ``base`` seeds version 1."""
-    versions = complete_versions(spark, root)
-    if not versions:
-        first = _version_path(root, 1)
-        distinct_transfers(base).write.mode("overwrite").parquet(first)
-        versions = [1]
-    version = versions[-1]
-    current_path = _version_path(root, version)
-    current = spark.read.parquet(current_path)
-    added = new_rows(current, incoming)
-    # Materialise the new rows once, so they are counted and appended from one computation.
-    staged = posixpath.join(root, "_staging", f"{version + 1:05d}")
-    added.write.mode("overwrite").parquet(staged)
-    n_added = spark.read.parquet(staged).count()
-    if n_added == 0:
-        return MergeResult(current_path, version, 0)
-    target = _version_path(root, version + 1)
-    current.unionByName(spark.read.parquet(staged)).write.mode("overwrite").parquet(target)
-    return MergeResult(target, version + 1, n_added)
+    """Merge ``incoming`` into the table at ``root``; ``base`` seeds it when it is empty."""
+    parts = complete_parts(spark, root)
+    if not parts:
+        distinct_transfers(base).write.mode("overwrite").parquet(_part_path(root, 1))
+        parts = [1]
+    current = _read_parts(spark, root, parts)
+    target = _part_path(root, parts[-1] + 1)
+    new_rows(current, incoming).write.mode("overwrite").parquet(target)
+    added = spark.read.parquet(target).count()
+    if added == 0:
+        # Nothing new: drop the empty part this run just wrote.
+        remove_own_output(spark, target)
+        return MergeResult(root, len(parts), 0)
+    return MergeResult(root, len(parts) + 1, added)
 
 
 def read_merged(spark: SparkSession, root: str) -> DataFrame:
-    versions = complete_versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no complete version under {root}")
-    return spark.read.parquet(_version_path(root, versions[-1])).select(*TRANSFER_COLUMNS)
+    parts = complete_parts(spark, root)
+    if not parts:
+        raise FileNotFoundError(f"no complete part under {root}")
+    return _read_parts(spark, root, parts)

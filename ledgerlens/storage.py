@@ -48,3 +48,10 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A folder under the work root; ``fresh`` appends a unique run id."""
     pieces = list(parts) + ([uuid.uuid4().hex] if fresh else [])
     return posixpath.join(work_root(spark), "ledgerlens", *pieces)
+
+
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run has just written (never a path from the caller or the data)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -37,7 +37,7 @@ def test_merge_is_distinct_and_rerunnable(spark, sf_dir):
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
     assert first.rows_added == merged.count() - base.distinct().count()
     again = merge.merge_into(spark, root, base, incoming)
-    assert again.rows_added == 0 and again.version == first.version
+    assert again.rows_added == 0 and again.parts == first.parts == 2
     assert merge.read_merged(spark, root).count() == merged.count()
 
 
@@ -46,12 +46,13 @@ def test_merge_resumes_after_an_unfinished_version(spark, sf_dir):
     incoming = csv_lines.transfer_csv_rows(read_table(spark, sf_dir, "transfer_csv_lines"))
     root = tempfile.mkdtemp(prefix="merge-", dir="/tmp")
     merge.merge_into(spark, root, base, incoming.limit(0))
-    # A run that stopped while writing the next version leaves files without _SUCCESS.
-    partial = merge._version_path(root, 2)
+    assert merge.complete_parts(spark, root) == [1]
+    # A run that stopped while writing the next part leaves files without _SUCCESS.
+    partial = merge._part_path(root, 2)
     base.limit(5).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(partial)
-    assert merge.complete_versions(spark, root) == [1]
+    assert merge.complete_parts(spark, root) == [1]
     result = merge.merge_into(spark, root, base, incoming)
-    assert result.version == 2
+    assert result.parts == 2
     expected = base.select(*TRANSFER_COLUMNS).unionByName(incoming.select(*TRANSFER_COLUMNS)).distinct()
     assert merge.read_merged(spark, root).count() == expected.count()
 

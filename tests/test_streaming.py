@@ -114,3 +114,20 @@ def test_stream_top_nodes_refreshes_report(spark, small_dir):
     got = sj.latest_report(spark, root)
     assert_same_rows(got.select(*expected.columns), expected)
     assert got.where(F.col("rank") == 1).count() == 1
+
+
+def test_compaction_keeps_current_rows(spark, transfers_pdf):
+    from ledgerlens.streaming import changelog
+
+    batch, table = transfers_pdf
+    folder, chunks = _drop_folder(table, 3)
+    root = tempfile.mkdtemp(prefix="stream-compact-", dir="/tmp")
+    _deliver(folder, chunks[0], 0)
+    sj.run_sender_stats(sj.transfer_stream(spark, folder, 1), root)
+    changelog.compact(spark, os.path.join(root, "state"), ["fromAddress"])
+    for i, chunk in enumerate(chunks[1:], start=1):
+        _deliver(folder, chunk, i)
+    sj.run_sender_stats(sj.transfer_stream(spark, folder, 1), root)
+    assert_same_rows(sj.sender_stats_now(spark, root), summ.sender_stats(batch).toPandas())
+    changelog.compact(spark, os.path.join(root, "state"), ["fromAddress"])
+    assert_same_rows(sj.sender_stats_now(spark, root), summ.sender_stats(batch).toPandas())
