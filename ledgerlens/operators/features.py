@@ -265,17 +265,35 @@ _BEFORE_ALL = "0001-01-01"
 
 
 def dated_grain(transfers: DataFrame) -> DataFrame:
-    """The dated leg grain, each row with the previous active date of its leg key.
-
-    ``prev_date`` is the date of the same (address, kind, counterparty, hour)
-    on its previous active day (a missing date sorts first); NULL when there
-    is none. It lets a range count each counterparty once, on its first day
-    in the range, without regrouping the grain per range.
+    """The dated leg grain, with flow legs grouped by their previous active day.
+
+    For every (address, direction, counterparty) the previous active date is
+    taken with one ``lag`` window (a missing date sorts first; NULL when there
+    is none). Flow legs are then summed per (address, direction, date,
+    ``prev_date``): ``cps`` counts the counterparties in the group, so a range
+    counts a counterparty once, on its first active day inside the range,
+    without regrouping per range. There are at most as many groups per
+    address-day as there are days, however many counterparties a busy wallet
+    has. Hour and day legs keep their grain.
     """
     grain = leg_grain(transfer_legs(transfers, dated=True))
-    key = Window.partitionBy("address", "kind", "cp", "hour").orderBy(F.col("date").asc_nulls_first())
+    kind = F.col("kind")
+    flows = grain.where(kind.isin(SENT, RECEIVED))
+    key = Window.partitionBy("address", "kind", "cp").orderBy(F.col("date").asc_nulls_first())
     day = F.coalesce(F.col("date"), F.lit(_BEFORE_ALL).cast("date"))
-    return grain.withColumn("prev_date", F.lag(day).over(key))
+    flows = (
+        flows.withColumn("prev_date", F.lag(day).over(key))
+        .groupBy("address", "kind", "date", "prev_date")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("amt").alias("amt"),
+            F.sum("ext_n").alias("ext_n"),
+            F.sum("ext_amt").alias("ext_amt"),
+            F.count("cp").alias("cps"),
+        )
+    )
+    others = grain.where(kind.isin(HOUR, DAY)).select("address", "kind", "hour", "date", "rows")
+    return flows.unionByName(others, allowMissingColumns=True)
 
 
 def features_per_range(matched: DataFrame) -> DataFrame:
@@ -284,7 +302,8 @@ def features_per_range(matched: DataFrame) -> DataFrame:
     ``matched`` is ``dated_grain`` joined to the days of each range, carrying
     ``range_key`` and ``range_start`` (NULL when the range is open at the
     start). Sums add up over days; a counterparty counts on the row whose
-    previous active day lies before the range; day rows are one per date; the
+    previous active day lies before the range (``cps`` of such groups); day
+    rows are one per date; the
     hour histogram is summed per range before the entropy is taken.
     """
     kind = F.col("kind")
@@ -296,7 +315,7 @@ def features_per_range(matched: DataFrame) -> DataFrame:
         return F.when(kind == k, F.col(value))
 
     def new_cp(k: int) -> Column:
-        return F.count(F.when((kind == k) & F.col("cp").isNotNull() & first_in_range, F.lit(1)))
+        return F.coalesce(F.sum(F.when((kind == k) & first_in_range, F.col("cps"))), F.lit(0))
 
     keys = ["range_key", "address"]
     flows = matched.where(kind != HOUR).groupBy(*keys).agg(
