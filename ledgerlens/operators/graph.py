@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.storage import ensure_checkpoint_dir
+
 # Above this many first-hop addresses the frontier is shuffled, not broadcast.
 BROADCAST_FRONTIER = 1_000_000
 
@@ -49,6 +51,7 @@ def address_pagerank(
     largest change of a rank, relative to the rank, is below ``tol``; the
     error is then below ``tol * d / (1 - d)`` relative.
     """
+    ensure_checkpoint_dir(transfers.sparkSession)
     verts = vertices(transfers).checkpoint()
     n = verts.count()
     if n == 0:
@@ -108,6 +111,7 @@ def address_components(transfers: DataFrame, max_iter: int = 200) -> DataFrame:
     label chains, so long paths need about log(length) rounds instead of one
     round per hop.
     """
+    ensure_checkpoint_dir(transfers.sparkSession)
     links = (
         transfers.where(
             F.col("fromAddress").isNotNull()
@@ -154,6 +158,7 @@ def address_components(transfers: DataFrame, max_iter: int = 200) -> DataFrame:
 
 def two_hop_neighbourhood(transfers: DataFrame, source: str) -> DataFrame:
     """Addresses reached from ``source`` in one or two directed hops, with direct row counts."""
+    ensure_checkpoint_dir(transfers.sparkSession)
     edges = transfers.where(F.col("fromAddress").isNotNull() & F.col("toAddress").isNotNull()).select(
         F.col("fromAddress").alias("src"), F.col("toAddress").alias("dst")
     )

@@ -55,3 +55,14 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared work root if nothing is set yet."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    target = posixpath.join(work_root(spark), "ledgerlens", "rdd-checkpoints")
+    sc.setCheckpointDir(target)
+    return target
