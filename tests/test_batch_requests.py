@@ -67,3 +67,22 @@ def test_lookups_match_address_transfers(spark, tables):
         one = flt.address_transfers(transfers, address)
         got = batch.where(F.col("request_id") == r.request_id).drop("request_id")
         assert_same_rows(got, one.toPandas())
+
+
+def test_salted_day_join_matches_broadcast(spark, tables, monkeypatch):
+    transfers, requests = tables
+    broadcast = br.search_per_request(spark, transfers, requests).toPandas()
+    monkeypatch.setattr(br, "BROADCAST_DAY_ROWS", 0)
+    salted = br.search_per_request(spark, transfers, requests)
+    assert_same_rows(salted, broadcast)
+
+
+def test_touching_paths_agree(spark, tables):
+    transfers, _ = tables
+    from ledgerlens.operators import features as feat
+    from ledgerlens.operators import scoring as sc
+
+    top = sc.top_weighted_nodes(sc.scored_addresses(feat.address_features(transfers)), 40).select("address")
+    small = rep.transfers_touching(transfers, top, 40)
+    large = rep.transfers_touching(transfers, top, rep.SEMI_JOIN_ADDRESSES + 1)
+    assert_same_rows(large, small.toPandas())
