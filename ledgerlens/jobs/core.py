@@ -96,6 +96,14 @@ def volume_by_denom(spark, tables_dir):
     return summ.volume_by_denom(_t(spark, tables_dir), read_table(spark, tables_dir, "denoms"))
 
 
+def address_activity_span(spark, tables_dir):
+    return summ.address_activity_span(_t(spark, tables_dir))
+
+
+def display_volume_by_chain(spark, tables_dir):
+    return summ.display_volume_by_chain(_t(spark, tables_dir), read_table(spark, tables_dir, "denoms"))
+
+
 def counterparty_pairs(spark, tables_dir):
     return summ.counterparty_pairs(_t(spark, tables_dir))
 

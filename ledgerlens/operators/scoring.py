@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.ordering import score_order
 from ledgerlens.functions.text import chain_prefix
 from ledgerlens.operators.features import ADDRESS_FEATURES_SQL
-from ledgerlens.operators.summaries import _ranked
+from ledgerlens.operators.ranking import ranked_top
 from ledgerlens.schema import FEATURE_COLUMNS, NORM_COLUMNS, SCORED_COLUMNS
 
 DEFAULT_WEIGHT = 50.0
@@ -178,7 +178,7 @@ def top_weighted_nodes(scored: DataFrame, top_n: int = 10, keys: Sequence[str] =
     Ranked by final score rounded to six decimals, descending, then address
     ascending with NULL last.
     """
-    ranked = _ranked(scored, score_order(), int(top_n), list(keys) or None)
+    ranked = ranked_top(scored, score_order(), int(top_n), list(keys) or None)
     return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), *SCORED_COLUMNS)
 
 

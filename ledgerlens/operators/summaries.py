@@ -8,26 +8,12 @@ aggregate, so a busy key is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import utc_date, utc_hour, week_start
 from ledgerlens.operators.filters import external_condition
-
-
-def _ranked(df: DataFrame, order: list, n: int, partition: list | None = None) -> DataFrame:
-    """Keep the first ``n`` rows (per partition key) and number them from 1.
-
-    Without partition keys this is a distributed top-k followed by a window
-    over at most ``n`` rows. With keys, Spark inserts a partial
-    ``WindowGroupLimit`` before the shuffle, so each map task forwards at
-    most ``n`` rows per key however skewed the key is.
-    """
-    if partition:
-        w = Window.partitionBy(*partition).orderBy(*order)
-        return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    top = df.orderBy(*order).limit(n)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+from ledgerlens.operators.ranking import ranked_top
 
 
 def sender_stats(transfers: DataFrame) -> DataFrame:
@@ -45,10 +31,17 @@ def graph_nodes(transfers: DataFrame, limit: int = 100) -> DataFrame:
     return sender_stats(transfers).limit(max(int(limit), 0))
 
 
-def hourly_activity(transfers: DataFrame) -> DataFrame:
-    """Transactions per UTC hour of day; the NULL hour is a row of its own."""
+def hourly_activity(transfers: DataFrame, unit: str = "ms") -> DataFrame:
+    """Transactions per UTC hour of day; the NULL hour is a row of its own.
+
+    ``unit="s"`` reads the timestamp as seconds, which reproduces the old
+    service's histogram (it skipped the division by 1000 here only).
+    """
+    if unit not in ("ms", "s"):
+        raise ValueError("unit is 'ms' or 's'")
+    ts = F.col("timestamp") if unit == "ms" else F.col("timestamp") * F.lit(1000)
     return (
-        transfers.groupBy(utc_hour("timestamp").alias("hour"))
+        transfers.groupBy(utc_hour(ts).alias("hour"))
         .agg(F.count("txhash").alias("tx_count"))
         .orderBy(F.col("hour").asc_nulls_last())
     )
@@ -79,7 +72,7 @@ def weekly_top_senders(transfers: DataFrame, n: int = 10) -> DataFrame:
         .agg(F.count("txhash").alias("tx_count"), F.sum("amount").alias("total_value"))
     )
     order = [F.col("tx_count").desc(), F.col("fromAddress").asc_nulls_last()]
-    return _ranked(weekly, order, n, ["week_start"]).select(
+    return ranked_top(weekly, order, n, ["week_start"]).select(
         "week_start", F.col("rank").cast("int").alias("rank"), "fromAddress", "tx_count", "total_value"
     )
 
@@ -145,3 +138,42 @@ def counterparty_pairs(transfers: DataFrame) -> DataFrame:
             F.max("timestamp").alias("last_ts"),
         )
     )
+
+
+def address_activity_span(transfers: DataFrame) -> DataFrame:
+    """First and last UTC day each address appears, as sender or receiver, and its days active.
+
+    For cohort and dormancy reports. Rows without a timestamp are left out;
+    the NULL endpoint is not an address here.
+    """
+    ends = transfers.where(F.col("timestamp").isNotNull()).select(
+        F.explode(F.array("fromAddress", "toAddress")).alias("address"), utc_date("timestamp").alias("date")
+    )
+    per_day = ends.where(F.col("address").isNotNull()).groupBy("address", "date").agg(F.count(F.lit(1)).alias("n"))
+    return per_day.groupBy("address").agg(
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        F.count(F.lit(1)).alias("days_active"),
+        F.sum("n").alias("appearances"),
+    )
+
+
+def display_volume_by_chain(transfers: DataFrame, denoms: DataFrame) -> DataFrame:
+    """Per source chain and registered ticker: transactions and volume in display units.
+
+    Base amounts are only comparable within a denomination; converting each
+    registered denomination by its exponent makes chains comparable. Rows
+    whose denomination is not registered are counted in ``unregistered_rows``
+    of their chain's NULL-ticker row.
+    """
+    by_denom = transfers.groupBy("fromChain", "denom").agg(
+        F.count("txhash").alias("tx_count"), F.sum("amount").alias("base_amount"), F.count(F.lit(1)).alias("rows")
+    )
+    registry = denoms.select(F.col("denom").alias("_denom"), "display_denom", "exponent")
+    joined = by_denom.join(registry, by_denom["denom"] == registry["_denom"], "left")
+    known = F.col("_denom").isNotNull()
+    return joined.groupBy("fromChain", F.when(known, F.col("display_denom")).alias("display_denom")).agg(
+        F.sum(F.when(known, F.col("tx_count"))).alias("tx_count"),
+        F.sum(F.when(known, F.col("base_amount") / F.pow(F.lit(10.0), F.col("exponent")))).alias("display_amount"),
+        F.sum(F.when(~known, F.col("rows"))).alias("unregistered_rows"),
+    )

@@ -18,7 +18,7 @@ from ledgerlens.functions.time import utc_date, week_start
 from ledgerlens.operators.features import address_features_by, features_sql
 from ledgerlens.operators.filters import date_range_condition
 from ledgerlens.operators.scoring import DEFAULT_WEIGHT, scored_addresses, scored_sql, top_weighted_nodes
-from ledgerlens.operators.summaries import _ranked
+from ledgerlens.operators.ranking import ranked_top
 
 
 def weekly_top_nodes(transfers: DataFrame, top_n: int = 10, weight: float = DEFAULT_WEIGHT) -> DataFrame:
@@ -34,7 +34,7 @@ def weekly_top_nodes(transfers: DataFrame, top_n: int = 10, weight: float = DEFA
 
 def top_nodes_per_chain(scored: DataFrame, n: int = 5) -> DataFrame:
     """Best ``n`` addresses of each address-prefix chain, by the global score."""
-    ranked = _ranked(scored, score_order(), n, ["chain"])
+    ranked = ranked_top(scored, score_order(), n, ["chain"])
     return ranked.select("chain", F.col("rank").cast("int").alias("rank"), "address", "final_score", "tier")
 
 

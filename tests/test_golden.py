@@ -183,3 +183,10 @@ def test_time_columns_are_utc(edge):
 def test_missing_timestamp_is_named(edge):
     with pytest.raises(MissingColumnsError, match="timestamp"):
         feat.address_features(edge.drop("timestamp"))
+
+
+def test_hourly_activity_in_seconds_reads_like_the_old_service(spark):
+    rows = [("H", "a.x", "b.y", 1.0, 1613651332000, "send", None, None, "a", None, "b", None)]
+    one = spark.createDataFrame(rows, TRANSFER_SCHEMA)
+    assert [r.hour for r in summ.hourly_activity(one).collect()] == [12]
+    assert [r.hour for r in summ.hourly_activity(one, unit="s").collect()] == [1]

@@ -37,6 +37,8 @@ FILE_QUERIES = [
     "daily_chain_activity",
     "volume_by_denom",
     "counterparty_pairs",
+    "address_activity_span",
+    "display_volume_by_chain",
     "sent_totals",
     "received_totals",
     "sender_hour_shares",
