@@ -274,7 +274,9 @@ def dated_grain(transfers: DataFrame) -> DataFrame:
     counts a counterparty once, on its first active day inside the range,
     without regrouping per range. There are at most as many groups per
     address-day as there are days, however many counterparties a busy wallet
-    has. Hour and day legs keep their grain.
+    has. One sent group per (address, date) carries ``day_first = 1``, so
+    active days come from the flow rows and the day legs are not needed.
+    Hour legs keep their grain.
     """
     grain = leg_grain(transfer_legs(transfers, dated=True))
     kind = F.col("kind")
@@ -292,8 +294,11 @@ def dated_grain(transfers: DataFrame) -> DataFrame:
             F.count("cp").alias("cps"),
         )
     )
-    others = grain.where(kind.isin(HOUR, DAY)).select("address", "kind", "hour", "date", "rows")
-    return flows.unionByName(others, allowMissingColumns=True)
+    per_day = Window.partitionBy("address", "kind", "date").orderBy(F.col("prev_date").asc_nulls_first())
+    first = (kind == SENT) & F.col("date").isNotNull() & (F.row_number().over(per_day) == 1)
+    flows = flows.withColumn("day_first", first.cast("int"))
+    hours = grain.where(kind == HOUR).select("address", "kind", "hour", "date", "rows")
+    return flows.unionByName(hours, allowMissingColumns=True)
 
 
 def features_per_range(matched: DataFrame) -> DataFrame:
@@ -302,8 +307,8 @@ def features_per_range(matched: DataFrame) -> DataFrame:
     ``matched`` is ``dated_grain`` joined to the days of each range, carrying
     ``range_key`` and ``range_start`` (NULL when the range is open at the
     start). Sums add up over days; a counterparty counts on the row whose
-    previous active day lies before the range (``cps`` of such groups); day
-    rows are one per date; the
+    previous active day lies before the range (``cps`` of such groups); an
+    active day is a sent group marked ``day_first``; the
     hour histogram is summed per range before the entropy is taken.
     """
     kind = F.col("kind")
@@ -323,7 +328,7 @@ def features_per_range(matched: DataFrame) -> DataFrame:
         F.sum(on(SENT, "amt")).alias("total_sent"),
         F.sum(on(RECEIVED, "n")).alias("recv_tx_count"),
         F.sum(on(RECEIVED, "amt")).alias("total_received"),
-        F.count(F.when((kind == DAY) & F.col("date").isNotNull(), F.lit(1))).alias("active_days_count"),
+        F.coalesce(F.sum(F.when(kind == SENT, F.col("day_first"))), F.lit(0)).alias("active_days_count"),
         new_cp(SENT).alias("counterparty_count_sent"),
         new_cp(RECEIVED).alias("counterparty_count_recv"),
         F.sum(on(SENT, "ext_n")).alias("external_sent_tx_count"),
