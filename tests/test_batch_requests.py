@@ -86,3 +86,16 @@ def test_touching_paths_agree(spark, tables):
     small = rep.transfers_touching(transfers, top, 40)
     large = rep.transfers_touching(transfers, top, rep.SEMI_JOIN_ADDRESSES + 1)
     assert_same_rows(large, small.toPandas())
+
+
+def test_large_topk_ranks_by_partition_offsets(spark, tables, monkeypatch):
+    transfers, _ = tables
+    from ledgerlens.operators import ranking
+
+    order = [F.col("tx_count").desc(), F.col("fromAddress").asc_nulls_last()]
+    stats = summ.sender_stats(transfers).repartition(5)
+    small = ranking.ranked_top(stats, order, 40).toPandas()
+    monkeypatch.setattr(ranking, "LARGE_TOP", 10)
+    large = ranking.ranked_top(stats, order, 40)
+    assert_same_rows(large.select(*small.columns), small)
+    assert sorted(r["rank"] for r in large.collect()) == list(range(1, 41))
