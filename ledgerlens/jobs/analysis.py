@@ -161,7 +161,7 @@ def transfer_csv_ingest(spark, tables_dir):
 
 
 def transfer_incremental_merge(spark, tables_dir):
-    """Merges the parsed drops into a fresh versioned table and returns its rows."""
+    """Merges the parsed drops into a fresh append-only table and returns its rows."""
     root = work_dir(spark, "merged_transfers", fresh=True)
     incoming = csv_lines.transfer_csv_rows(_lines(spark, tables_dir))
     merge.merge_into(spark, root, _t(spark, tables_dir), incoming)

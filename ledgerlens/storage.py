@@ -32,7 +32,7 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def work_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    Jobs keep their streaming checkpoints, snapshots and versioned tables
+    Jobs keep their streaming checkpoints, snapshots and merged tables
     below it. It must be a folder every executor can reach, so it is never
     guessed: the session has to set ``spark.checkpoint.dir``.
     """
