@@ -1,4 +1,4 @@
-"""Jobs beyond the service's routes: graph, sketches, quality, labels, learning,
+"""Jobs beyond the report routes: graph, sketches, quality, labels, learning,
 periods, batched request answering, CSV ingest, merge and snapshots."""
 
 from __future__ import annotations

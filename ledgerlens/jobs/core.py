@@ -1,8 +1,7 @@
 """Jobs over the transfer log: slices, summaries, features, scores and the report.
 
-Parameters that a caller would pass to the service (dates, chain, address,
-caps) are keyword arguments with the service's defaults or a representative
-value; every job reads the whole transfer table.
+Parameters a report caller passes (dates, chain, address, caps) are keyword
+arguments with the report's defaults or a representative value; every job reads the whole transfer table.
 """
 
 from __future__ import annotations

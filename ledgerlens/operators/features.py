@@ -374,7 +374,7 @@ def address_features_by(transfers: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def features_sql(source: str = "transfers", key: str | None = None) -> str:
-    """Reference SQL (DuckDB) of the zero-filled feature table over ``source``.
+    """Check SQL (DuckDB) of the zero-filled feature table over ``source``.
 
     Written as separate aggregates joined to the address universe, unlike the
     plan above. With ``key`` (a column of ``source``) the table is computed

@@ -66,7 +66,7 @@ def related_transfers(transfers: DataFrame, top_nodes: DataFrame, top_n: int, li
 
 
 def report_nodes(top_nodes: DataFrame, length: int | None = 5) -> DataFrame:
-    """The service's node shape: rank, address, chain of the full address, tier, numbers.
+    """The report's node shape: rank, address, chain of the full address, tier, numbers.
 
     The address is cut to ``length`` characters; ``None`` keeps it whole.
     """
@@ -107,7 +107,7 @@ _TRANSFER_ORDER = ", ".join(f'"{c}"' for c in (
     "timestamp", "txhash", "fromAddress", "toAddress", "amount", "type", "denom", "dpDenom",
     "fromChain", "fromChainId", "toChain", "toChainId"))
 
-# Reference SQL (DuckDB) of the report over all transfers at default weights.
+# Check SQL (DuckDB) of the report over all transfers at default weights.
 TOP_NODES_REPORT_SQL = f"""
 SELECT rank, left(address, 5) AS address, chain, tier, final_score, sent_tx_count, recv_tx_count,
        total_sent, total_received

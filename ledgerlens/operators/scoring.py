@@ -27,7 +27,7 @@ from ledgerlens.schema import FEATURE_COLUMNS, NORM_COLUMNS, SCORED_COLUMNS
 DEFAULT_WEIGHT = 50.0
 
 # Trust tiers, highest first: (lower bound of final_score, label). The labels
-# are the service's own Korean names: diamond, gold, silver; bronze is the rest.
+# are the report's Korean tier names: diamond, gold, silver; bronze is the rest.
 TIER_BOUNDS: tuple[tuple[float, str], ...] = (
     (0.75, "다이아몬드"),
     (0.5, "골드"),
@@ -225,7 +225,7 @@ FROM w
 """
 
 
-# Reference SQL (DuckDB) of the scored table and of the queries built on it.
+# Check SQL (DuckDB) of the scored table and of the queries built on it.
 SCORED_ADDRESSES_SQL = scored_sql(ADDRESS_FEATURES_SQL)
 
 NORMALIZED_FEATURES_SQL = f"""

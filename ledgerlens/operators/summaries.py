@@ -34,8 +34,8 @@ def graph_nodes(transfers: DataFrame, limit: int = 100) -> DataFrame:
 def hourly_activity(transfers: DataFrame, unit: str = "ms") -> DataFrame:
     """Transactions per UTC hour of day; the NULL hour is a row of its own.
 
-    ``unit="s"`` reads the timestamp as seconds, which reproduces the old
-    service's histogram (it skipped the division by 1000 here only).
+    ``unit`` is the timestamp's resolution: ``"ms"`` (the log's own) or
+    ``"s"`` for epoch seconds.
     """
     if unit not in ("ms", "s"):
         raise ValueError("unit is 'ms' or 's'")

@@ -80,7 +80,7 @@ _WEEKLY_SOURCE = """(SELECT *, CAST(date_trunc('week', DATE '1970-01-01'
     + CAST(floor("timestamp" / 86400000) AS INTEGER)) AS DATE) AS week_start
   FROM transfers WHERE "timestamp" IS NOT NULL)"""
 
-# Reference SQL (DuckDB): each week scored on its own rows.
+# Check SQL (DuckDB): each week scored on its own rows.
 WEEKLY_TOP_NODES_SQL = f"""
 SELECT week_start, rank, address, final_score, tier FROM (
   SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start
@@ -95,7 +95,7 @@ _PERIOD_SOURCE = """(SELECT *, CASE
     WHEN "timestamp" >= 1743379200000 AND "timestamp" < 1745798400000 THEN 'after' END AS period
   FROM transfers)"""
 
-# Reference SQL (DuckDB): tiers in 2025-03-03..2025-03-30 against 2025-03-31..2025-04-27.
+# Check SQL (DuckDB): tiers in 2025-03-03..2025-03-30 against 2025-03-31..2025-04-27.
 TIER_CHANGES_BETWEEN_PERIODS_SQL = f"""
 WITH s AS ({scored_sql(features_sql("(SELECT * FROM " + _PERIOD_SOURCE + " WHERE period IS NOT NULL)", "period"), key="period")}),
 b AS (SELECT address, tier, final_score FROM s WHERE period = 'before'),

@@ -43,7 +43,7 @@ def write_scored_snapshot(
     return spark.read.parquet(path).select(*SCORED_COLUMNS)
 
 
-# Reference SQL (DuckDB) of the snapshot for 2025-03-03..2025-05-04 at default weights.
+# Check SQL (DuckDB) of the snapshot for 2025-03-03..2025-05-04 at default weights.
 SCORED_ADDRESS_SNAPSHOT_SQL = scored_sql(
     features_sql('(SELECT * FROM transfers WHERE "timestamp" >= 1740960000000 AND "timestamp" < 1746403200000)')
 )

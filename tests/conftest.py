@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the test tables and a DuckDB reference."""
+"""Shared fixtures: a local Spark session, the test tables and a DuckDB connection."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a reference result, as multisets of rows."""
+"""Comparison of a Spark result with an expected result, as multisets of rows."""
 
 from __future__ import annotations
 
@@ -53,8 +53,8 @@ def _epoch_micros(series: pd.Series) -> pd.Series:
     return values.map(lambda v: None if pd.isna(v) else int(v.value // 1000))
 
 
-def assert_same_rows(spark_df, reference: pd.DataFrame, ordered: bool = False, rel: float = 1e-9):
-    """Spark DataFrame vs pandas reference: same columns, same rows (as multisets).
+def assert_same_rows(spark_df, expected: pd.DataFrame, ordered: bool = False, rel: float = 1e-9):
+    """Spark DataFrame vs expected pandas rows: same columns, same rows (as multisets).
 
     Timestamps are compared as instants (epoch microseconds), whatever zone
     either side renders them in.
@@ -65,17 +65,17 @@ def assert_same_rows(spark_df, reference: pd.DataFrame, ordered: bool = False, r
     stamps = [f.name for f in spark_df.schema.fields if isinstance(f.dataType, TimestampType)]
     if stamps:
         spark_df = spark_df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in spark_df.columns])
-        reference = reference.copy()
+        expected = expected.copy()
         for c in stamps:
-            reference[c] = _epoch_micros(reference[c])
+            expected[c] = _epoch_micros(expected[c])
     got = spark_df.toPandas()
-    assert list(got.columns) == list(reference.columns), (list(got.columns), list(reference.columns))
+    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     cols = list(got.columns)
     if ordered:
         a = [tuple(_norm(v) for v in r) for r in got.astype(object).itertuples(index=False)]
-        b = [tuple(_norm(v) for v in r) for r in reference.astype(object).itertuples(index=False)]
+        b = [tuple(_norm(v) for v in r) for r in expected.astype(object).itertuples(index=False)]
     else:
-        a, b = rows_of(got, cols), rows_of(reference, cols)
+        a, b = rows_of(got, cols), rows_of(expected, cols)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for i, (ra, rb) in enumerate(zip(a, b)):
         for c, x, y in zip(cols, ra, rb):

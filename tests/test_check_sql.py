@@ -1,4 +1,4 @@
-"""Every query with reference SQL agrees with DuckDB on the same tables."""
+"""Every query with check SQL agrees with DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ FILE_QUERIES = [
 
 @pytest.mark.parametrize("name", FILE_QUERIES)
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, sf_dir, odd_dir, name, which):
+def test_matches_check_sql(spark, sf_dir, odd_dir, name, which):
     tables = sf_dir if which == "sf" else odd_dir
     job = getattr(core, name, None) or getattr(analysis, name)
     expected = duck(tables).sql(sql_file(name)).df()
@@ -65,7 +65,7 @@ def test_matches_reference_sql(spark, sf_dir, odd_dir, name, which):
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_address_features_match_reference(spark, sf_dir, odd_dir, which):
+def test_address_features_match_check_sql(spark, sf_dir, odd_dir, which):
     tables = sf_dir if which == "sf" else odd_dir
     expected = duck(tables).sql(ADDRESS_FEATURES_SQL).df()
     got = core.address_features(spark, tables)
@@ -98,7 +98,7 @@ CONSTANT_QUERIES = {
 
 @pytest.mark.parametrize("name", sorted(CONSTANT_QUERIES))
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_scores_match_reference_sql(spark, sf_dir, odd_dir, name, which):
+def test_scores_match_check_sql(spark, sf_dir, odd_dir, name, which):
     tables = sf_dir if which == "sf" else odd_dir
     expected = duck(tables).sql(CONSTANT_QUERIES[name]).df()
     job = getattr(core, name, None) or getattr(analysis, name)
