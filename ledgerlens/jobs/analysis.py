@@ -62,6 +62,10 @@ def transfer_validation_report(spark, tables_dir):
     )
 
 
+def chain_id_upgrade_flows(spark, tables_dir):
+    return quality.chain_id_upgrade_flows(_t(spark, tables_dir), read_table(spark, tables_dir, "chains"))
+
+
 def transfer_duplicates_report(spark, tables_dir):
     return quality.transfer_duplicates_report(_t(spark, tables_dir))
 

@@ -116,3 +116,39 @@ def transfer_duplicates_report(transfers: DataFrame) -> DataFrame:
         .where(F.col("rows") >= 2)
         .select("txhash", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("exact_copies"))
     )
+
+
+def chain_id_upgrade_flows(transfers: DataFrame, chains: DataFrame) -> DataFrame:
+    """Per registered chain id: transfers sent from that chain while the id was in force.
+
+    Shows how senders follow a chain upgrade: of the rows whose ``fromChain``
+    is the chain and whose time falls in the id's period, how many carry that
+    id, another id, or none. Rows without a time or chain match no period.
+    The registry is small and checked before it is broadcast.
+    """
+    periods = _small(chains.select("chain", "chain_id", "valid_from", "valid_to").distinct())
+    t = transfers.where(F.col("fromChain").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "fromChain", "fromChainId", F.timestamp_millis("timestamp").alias("_ts")
+    )
+    cond = (
+        (t["fromChain"] == periods["chain"])
+        & (periods["valid_from"] <= t["_ts"])
+        & (periods["valid_to"].isNull() | (t["_ts"] < periods["valid_to"]))
+    )
+    matched = t.join(periods, cond, "inner")
+    same = F.col("fromChainId") == F.col("chain_id")
+    counts = matched.groupBy("chain", "chain_id").agg(
+        F.count(F.lit(1)).alias("transfers"),
+        F.count(F.when(same, F.lit(1))).alias("with_this_id"),
+        F.count(F.when(F.col("fromChainId").isNotNull() & ~same, F.lit(1))).alias("with_other_id"),
+        F.count(F.when(F.col("fromChainId").isNull(), F.lit(1))).alias("missing_id"),
+    )
+    zero = F.lit(0).cast("bigint")
+    out = periods.join(counts, ["chain", "chain_id"], "left")
+    return out.select(
+        "chain",
+        "chain_id",
+        "valid_from",
+        "valid_to",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("transfers", "with_this_id", "with_other_id", "missing_id")],
+    )

@@ -51,6 +51,7 @@ FILE_QUERIES = [
     "address_universe",
     "transfer_validation_report",
     "transfer_duplicates_report",
+    "chain_id_upgrade_flows",
     "label_resolution",
 ]
 
