@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlens.functions.time import utc_date
+from ledgerlens.storage import ensure_checkpoint_dir
+
+# Senders' sampling thresholds are broadcast up to this many rows.
+BROADCAST_SENDERS = 2_000_000
 
 
 def approx_counterparties(transfers: DataFrame, sample_target: int = 4096, rsd: float = 0.05) -> DataFrame:
@@ -43,6 +47,13 @@ def approx_counterparties(transfers: DataFrame, sample_target: int = 4096, rsd:
         F.least(F.lit(1.0), F.lit(float(sample_target)) / F.greatest(F.col("_n"), F.lit(1))).alias("_theta"),
     )
     unit = F.xxhash64("toAddress").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
+    # One threshold row per sender: broadcast it when counted small enough, so
+    # a wallet with a large share of the rows is not shuffled to one task;
+    # otherwise adaptive execution splits the skewed side of the join.
+    ensure_checkpoint_dir(transfers.sparkSession)
+    theta = theta.checkpoint()
+    if theta.count() <= BROADCAST_SENDERS:
+        theta = F.broadcast(theta)
     sampled = (
         senders.where(F.col("toAddress").isNotNull())
         .join(theta, F.col("fromAddress") == F.col("_sender"))
