@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Preference between sources of opinions recorded at the same time, best first.
@@ -14,8 +14,7 @@ def label_resolution(labels: DataFrame) -> DataFrame:
 
     Labels are trimmed and lower-cased; NULL or empty ones are ignored and
     exact copies of a row count once. Ties in time prefer the source order
-    above, then the alphabetically first label. The window runs over one
-    address's opinions, a handful of rows.
+    above, then the alphabetically first label.
     """
     norm = F.lower(F.trim(F.col("label")))
     usable = (
@@ -25,17 +24,19 @@ def label_resolution(labels: DataFrame) -> DataFrame:
     )
     pref = F.coalesce(F.array_position(F.array(*[F.lit(s) for s in SOURCE_PREFERENCE]), F.col("source")), F.lit(0))
     rank_source = F.when(pref == 0, F.lit(len(SOURCE_PREFERENCE) + 1)).otherwise(pref)
-    by_address = Window.partitionBy("address")
-    latest_first = by_address.orderBy(
-        F.col("labeled_at").desc(), rank_source.asc(), F.col("label").asc()
+    # The smallest key is the latest time, then the preferred source, then the
+    # first label: one grouped aggregate, combined map-side, picks it.
+    key = F.struct(
+        (F.lit(0) - F.unix_micros(F.col("labeled_at"))).alias("t"), rank_source.alias("s"), F.col("label").alias("l")
     )
-    ranked = usable.select(
-        "address",
-        "label",
-        "labeled_at",
-        F.row_number().over(latest_first).alias("_n"),
-        F.size(F.collect_set("label").over(by_address)).cast("bigint").alias("opinions"),
+    chosen = usable.groupBy("address").agg(
+        F.min_by(F.struct("label", "labeled_at"), key).alias("_c"),
+        F.count_distinct("label").alias("opinions"),
     )
-    return ranked.where(F.col("_n") == 1).select(
-        "address", "label", "labeled_at", "opinions", (F.col("opinions") > 1).alias("conflicting")
+    return chosen.select(
+        "address",
+        F.col("_c.label").alias("label"),
+        F.col("_c.labeled_at").alias("labeled_at"),
+        "opinions",
+        (F.col("opinions") > 1).alias("conflicting"),
     )
