@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.storage import ensure_checkpoint_dir
+from ledgerlens.storage import Scratch, ensure_checkpoint_dir
 
 # Above this many first-hop addresses the frontier is shuffled, not broadcast.
 BROADCAST_FRONTIER = 1_000_000
@@ -101,57 +101,65 @@ def address_pagerank(
     return ranks.select("address", F.col("pr").alias("pagerank"))
 
 
-def address_components(transfers: DataFrame, max_iter: int = 200) -> DataFrame:
-    """Weakly connected components, labelled by their least address.
+def smallest_reachable(links: DataFrame, name: str = "components", max_rounds: int = 100) -> DataFrame:
+    """(node, component) for every node of ``links``: the least node it is connected to.
 
-    Minimum-label propagation over undirected, deduplicated links, with
-    pointer jumping: after each propagation step every address takes the
-    label of its label. Labels only decrease and stay inside the component,
-    so the fixed point gives each component its least address; jumping halves
-    label chains, so long paths need about log(length) rounds instead of one
-    round per hop.
+    ``links`` has two columns of one orderable type; direction, repeats, loops
+    and links with a NULL end do not matter. Nodes without a link to another
+    node are absent. Large-star and small-star steps alternate: each node
+    hands its larger neighbours, then its smaller ones, to the least of them.
+    The number of links never grows and long chains halve, so the number of
+    rounds follows the logarithm of the component size; the loop ends when
+    nothing moves and raises an error rather than return unfinished groups.
     """
-    ensure_checkpoint_dir(transfers.sparkSession)
-    links = (
-        transfers.where(
-            F.col("fromAddress").isNotNull()
-            & F.col("toAddress").isNotNull()
-            & (F.col("fromAddress") != F.col("toAddress"))
-        )
-        .select(
-            F.least("fromAddress", "toAddress").alias("a"), F.greatest("fromAddress", "toAddress").alias("b")
-        )
-        .distinct()
+    spark = links.sparkSession
+    scratch = Scratch(spark, name)
+    a, b = (F.col(c) for c in links.columns)
+    stars = scratch.write(
+        links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct()
     )
-    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).repartition("src").checkpoint()
-    labels = vertices(transfers).select("address", F.col("address").alias("component")).checkpoint()
-    for _ in range(max_iter):
-        offered = (
-            both.join(labels.select(F.col("address").alias("src"), "component"), "src")
-            .groupBy(F.col("dst").alias("address"))
-            .agg(F.min("component").alias("offer"))
+    before = None
+    for _ in range(max_rounds):
+        both = stars.unionByName(stars.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        # The least neighbours are written first, so that the join back can
+        # be dealt anew or broadcast by its true size when one node is a hub.
+        least = scratch.write(
+            both.groupBy("node").agg(F.min("to").alias("least")).select("node", F.least("node", "least").alias("least"))
         )
-        stepped = labels.join(offered, "address", "left").select(
-            "address",
-            F.least("component", F.coalesce("offer", F.col("component"))).alias("component"),
-            F.col("component").alias("before"),
+        large = scratch.write(
+            both.where(F.col("to") > F.col("node"))
+            .join(least, "node")
+            .select(F.col("to").alias("node"), F.col("least").alias("to"))
+            .distinct()
         )
-        of_label = labels.select(F.col("address").alias("component"), F.col("component").alias("jump"))
-        new = (
-            stepped.join(of_label, "component", "left")
-            .select(
-                "address",
-                F.least("component", F.coalesce("jump", F.col("component"))).alias("component"),
-                "before",
-            )
-            .checkpoint()
+        scratch.drop(stars, least)
+        least = scratch.write(large.groupBy("node").agg(F.min("to").alias("least")))
+        moved = large.join(least, "node")
+        stars = scratch.write(
+            moved.where(F.col("to") != F.col("least"))
+            .select(F.col("to").alias("node"), F.col("least").alias("to"))
+            .unionByName(least.select("node", F.col("least").alias("to")))
+            .distinct()
         )
-        moved = new.where(F.col("component") < F.col("before")).limit(1).count()
-        labels = new.drop("before")
-        if moved == 0:
-            break
+        scratch.drop(large, least)
+        state = stars.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(node, to))")).first()
+        if state == before:
+            centres = stars.select("to").distinct()
+            return stars.select("node", F.col("to").alias("component")).unionByName(
+                centres.select(F.col("to").alias("node"), F.col("to").alias("component"))
+            )
+        before = state
+    raise RuntimeError(f"components still change after {max_rounds} rounds")
+
+
+def address_components(transfers: DataFrame) -> DataFrame:
+    """Weakly connected components, labelled by their least address."""
+    linked = smallest_reachable(transfers.select("fromAddress", "toAddress"), "address-components")
+    labels = (
+        vertices(transfers)
+        .join(linked.withColumnRenamed("node", "address"), "address", "left")
+        .select("address", F.coalesce("component", "address").alias("component"))
+    )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("address", "component", "component_size")
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -66,3 +66,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = posixpath.join(work_root(spark), "ledgerlens", "rdd-checkpoints")
     sc.setCheckpointDir(target)
     return target
+
+
+class Scratch:
+    """Intermediate tables of one run, as Parquet in the shared work folder.
+
+    A written table cuts the lineage: a lost executor costs the tasks that
+    read it, not the work behind it. ``drop`` removes a table this object
+    wrote once nothing reads it any more; what a returned result still reads
+    stays until the work folder itself is cleaned.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._folder = work_dir(spark, "scratch", name, fresh=True)
+        self._written: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = posixpath.join(self._folder, str(len(self._written)))
+        df.write.parquet(path)
+        written = self._spark.read.schema(df.schema).parquet(path)
+        self._written.append((written, path))
+        return written
+
+    def drop(self, *frames: DataFrame) -> None:
+        for written, path in self._written:
+            if any(written is df for df in frames):
+                remove_own_output(self._spark, path)
