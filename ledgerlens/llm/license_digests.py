@@ -79,7 +79,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     names = names.groupBy("__digest").agg(F.min("license_id").alias("__license"))
     if known.limit(BROADCAST_LICENSES + 1).count() <= BROADCAST_LICENSES:
         names = F.broadcast(names)
-    lines = F.filter(F.array_distinct(F.transform(F.split("__lines", "\n"), F.trim)), lambda x: x != "")
+    lines = F.filter(F.array_distinct(F.transform(F.split("__lines", "\n"), lambda x: F.trim(x))), lambda x: x != "")
     whole = _joined(F.col("__lines"))
     units = F.concat(
         F.array(F.struct(F.lit(True).alias("__whole"), F.when(whole != "", F.sha2(whole, 256)).alias("__digest"))),

@@ -22,7 +22,7 @@ MAX_REPEATED_PERCENT = 50
 # Histograms of fewer entries say too little and are not compared.
 MIN_CHARS_COMPARED = 200
 MIN_WORDS_COMPARED = 50
-MAX_CHAR_DISTANCE = 0.25
+MAX_CHAR_DISTANCE = 0.12
 MAX_WORD_DISTANCE = 0.45
 
 # Frequent short words of English, German, French and Spanish.
@@ -32,24 +32,26 @@ COMMON_WORDS = (
     "le la les et des en un une du que est pour qui dans par sur au plus "
     "el los las y que del se por con una su para como al lo no es"
 )
-CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "mark", "symbol", "other")
+# Digits count with the small letters: numbers, dates and codes are normal in good prose.
+CHARACTER_CLASSES = ("plain", "upper", "space", "mark", "symbol", "other")
 
 
 def class_table() -> np.ndarray:
     """Class of each character below U+10000: an index into CHARACTER_CLASSES."""
-    table = np.full(1 << 16, 6, np.uint8)
+    table = np.full(1 << 16, CHARACTER_CLASSES.index("other"), np.uint8)
     for code in range(1 << 16):
         char = chr(code)
-        if char.isalpha():
-            table[code] = 1 if char.isupper() else 0
-        elif char.isdigit():
-            table[code] = 2
+        if char.isalnum():
+            kind = "upper" if char.isupper() else "plain"
         elif char.isspace():
-            table[code] = 3
+            kind = "space"
         elif char in SYMBOLS:
-            table[code] = 5
+            kind = "symbol"
         elif code < 0x2100 and char.isprintable():
-            table[code] = 4
+            kind = "mark"
+        else:
+            continue
+        table[code] = CHARACTER_CLASSES.index(kind)
     return table
 
 
@@ -102,7 +104,7 @@ def measures(text: Column, common_words: str = COMMON_WORDS) -> Column:
                 (
                     len(words),
                     len(text) - space,
-                    int(classes[5]),
+                    int(classes[CHARACTER_CLASSES.index("symbol")]),
                     duplicate_lines(text),
                     repeated_words(words),
                     classes.tolist(),
@@ -118,7 +120,7 @@ def measures(text: Column, common_words: str = COMMON_WORDS) -> Column:
 def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance (0 to 1) of each row of counts from one distribution."""
     p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    q = np.broadcast_to(reference / max(reference.sum(), 1), p.shape)
+    q = np.broadcast_to(reference / (reference.sum() or 1), p.shape)
     middle = (p + q) / 2
 
     def divergence(a: np.ndarray) -> np.ndarray:
@@ -137,8 +139,9 @@ def rate_quality(
 ) -> DataFrame:
     """(id, counts, base_failed, char_distance, word_distance, kept) for every row.
 
-    The references are the summed histograms of all texts of a language, so
-    they follow the whole table. A text fails the base rules if it has under
+    The references follow all texts of a language that have 50 words or more:
+    the median share of each character class, which noisy texts do not move,
+    and the shares of the common words in all words. A text fails the base rules if it has under
     50 words or more than half of them in repeated windows. It is kept if it
     passes them and its distances from the nearest reference are not above the
     limits; a histogram with too few entries, or a table in which no row names
@@ -151,13 +154,17 @@ def rate_quality(
         )
     )
 
-    def summed(name: str, size: int) -> Column:
+    def shares(name: str, size: int) -> Column:
+        total = F.aggregate(name, F.lit(0).cast("long"), lambda a, x: a + x)
+        return F.array(*[F.percentile_approx(F.get(name, F.lit(i)) / total, 0.5, 1000) for i in range(size)]).alias(name)
+
+    def sums(name: str, size: int) -> Column:
         return F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(size)]).alias(name)
 
     n_common = len(dict.fromkeys(COMMON_WORDS.split())) + 1
-    per_language = measured.where("lang is not null and n_words > 0").groupBy("lang")
-    sums = per_language.agg(summed("classes", len(CHARACTER_CLASSES)), summed("common", n_common)).collect()
-    references = {name: [np.array(row[name], np.float64) for row in sums] for name in ("classes", "common")}
+    per_language = measured.where("lang is not null").where(F.col("n_words") >= MIN_WORDS).groupBy("lang")
+    usual = per_language.agg(shares("classes", len(CHARACTER_CLASSES)), sums("common", n_common)).collect()
+    references = {name: [np.array(row[name], np.float64) for row in usual] for name in ("classes", "common")}
 
     def nearest(name: str, least: int):
         @F.pandas_udf("double")
@@ -166,7 +173,7 @@ def rate_quality(
             far = np.min([js_distance(counts, reference) for reference in references[name]], axis=0)
             return pd.Series(far).where(counts.sum(axis=1) >= least, None)
 
-        return distance(name) if sums else F.lit(None).cast("double")
+        return distance(name) if usual else F.lit(None).cast("double")
 
     far = measured.withColumns(
         {
