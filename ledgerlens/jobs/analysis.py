@@ -3,6 +3,8 @@ periods, batched request answering, CSV ingest, merge and snapshots."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import features as feat
@@ -13,7 +15,9 @@ from ledgerlens.plans import ingest, merge, periods, requests
 from ledgerlens.plans.snapshot import write_scored_snapshot
 from ledgerlens.sources import csv_lines
 from ledgerlens.sources.tables import read_table, read_transfers
-from ledgerlens.storage import work_dir
+from ledgerlens.storage import source_key, work_dir
+
+log = logging.getLogger(__name__)
 
 BUSIEST_WALLET = "kestrel.fpbwaiudwqenf"
 
@@ -113,7 +117,7 @@ def tier_changes_between_periods(
 
 
 def scored_address_snapshot(spark, tables_dir, start_date="2025-03-03", end_date="2025-05-04"):
-    root = work_dir(spark, "snapshots")
+    root = work_dir(spark, "snapshots", source_key(tables_dir))
     return write_scored_snapshot(spark, _t(spark, tables_dir), root, start_date, end_date)
 
 
@@ -161,12 +165,18 @@ def transfer_csv_ingest(spark, tables_dir):
     """Writes the curated and quarantine tables of this run and returns the curated rows."""
     out = work_dir(spark, "ingest", fresh=True)
     result = ingest.ingest_csv_drops(spark, _lines(spark, tables_dir), out)
+    log.info("ingested drops: %s", result)
     return ingest.read_curated(spark, result)
 
 
 def transfer_incremental_merge(spark, tables_dir):
-    """Merges the parsed drops into a fresh append-only table and returns its rows."""
-    root = work_dir(spark, "merged_transfers", fresh=True)
+    """Merges the parsed drops into the append-only table of this source and returns its rows.
+
+    The table stays in the shared work folder, so a second call adds only
+    what is new; the number of rows added is logged.
+    """
+    root = work_dir(spark, "merged_transfers", source_key(tables_dir))
     incoming = csv_lines.transfer_csv_rows(_lines(spark, tables_dir))
-    merge.merge_into(spark, root, _t(spark, tables_dir), incoming)
+    result = merge.merge_into(spark, root, _t(spark, tables_dir), incoming)
+    log.info("merged drops into %s: %d rows added", root, result.rows_added)
     return merge.read_merged(spark, root)

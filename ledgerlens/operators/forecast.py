@@ -17,11 +17,21 @@ from ledgerlens.functions.time import utc_date
 
 def daily_chain_series(transfers: DataFrame) -> DataFrame:
     """(fromChain, date, tx_count, amount) for every day with rows, NULL chain excluded."""
-    return (
-        transfers.where(F.col("timestamp").isNotNull() & F.col("fromChain").isNotNull())
-        .groupBy("fromChain", utc_date("timestamp").alias("date"))
+    dated = transfers.where(F.col("timestamp").isNotNull()).withColumn("date", utc_date("timestamp"))
+    series = (
+        dated.where(F.col("fromChain").isNotNull())
+        .groupBy("fromChain", "date")
         .agg(F.count("txhash").alias("tx_count"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"))
     )
+    # One row with the last day of the whole log.
+    end = dated.agg(F.max("date").alias("end"))
+    days = (
+        series.groupBy("fromChain")
+        .agg(F.min("date").alias("first"))
+        .join(F.broadcast(end), how="inner")
+        .select("fromChain", F.explode(F.sequence("first", "end")).alias("date"))
+    )
+    return days.join(series, ["fromChain", "date"], "left").na.fill(0, ["tx_count", "amount"])
 
 
 def _fit(series: DataFrame, y: str) -> DataFrame:
@@ -50,7 +60,7 @@ def _fit(series: DataFrame, y: str) -> DataFrame:
 
 
 def daily_volume_forecast(transfers: DataFrame, horizon: int = 7) -> DataFrame:
-    """Next ``horizon`` days after each chain's last day: forecast count and amount.
+    """The ``horizon`` days after the last day of the log: forecast count and amount per chain.
 
     Columns: ``fromChain``, ``date``, ``tx_count_forecast``, ``amount_forecast``;
     forecasts are floored at zero.

@@ -98,6 +98,8 @@ def address_pagerank(
             delta = new.agg(F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr"))).first()[0]
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} rounds")
     return ranks.select("address", F.col("pr").alias("pagerank"))
 
 

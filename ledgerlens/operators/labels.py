@@ -16,7 +16,7 @@ def label_resolution(labels: DataFrame) -> DataFrame:
     exact copies of a row count once. Ties in time prefer the source order
     above, then the alphabetically first label.
     """
-    norm = F.lower(F.trim(F.col("label")))
+    norm = F.lower(F.regexp_replace("label", r"(?U)^\s+|\s+\z", ""))
     usable = (
         labels.dropDuplicates()
         .withColumn("label", norm)

@@ -16,7 +16,7 @@ from ledgerlens.schema import TRANSFER_COLUMNS
 
 # Registries larger than this are joined by shuffle instead of broadcast.
 REGISTRY_BROADCAST_ROWS = 100_000
-ADDRESS_BODY = r"^[a-z2-7]{13}$"
+ADDRESS_BODY = r"^[a-z2-7]{13}\z"
 
 RULES: tuple[str, ...] = tuple(f"null:{c}" for c in TRANSFER_COLUMNS) + (
     "zero_amount",

@@ -52,7 +52,7 @@ def tier_changes_between_periods(
     in_before = date_range_condition(*before)
     in_after = date_range_condition(*after)
     period = F.when(in_before, F.lit("before")).when(in_after, F.lit("after"))
-    tagged = transfers.withColumn("period", period).where(F.col("period").isNotNull())
+    tagged = transfers.where(in_before | in_after).withColumn("period", period)
     feats = address_features_by(tagged, ["period"])
     scored = scored_addresses(feats, weight, weight, weight, keys=["period"]).select(
         "period", "address", "final_score", "tier"

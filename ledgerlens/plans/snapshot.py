@@ -20,7 +20,7 @@ from ledgerlens.schema import SCORED_COLUMNS, TRANSFER_COLUMNS
 
 def snapshot_path(root: str, start: DateLike, end: DateLike, weights: tuple[float, float, float]) -> str:
     s, e = to_date(start), to_date(end)
-    w = "-".join(f"{x:g}" for x in weights)
+    w = "-".join(repr(float(x)) for x in weights)
     return posixpath.join(root, f"start={s or 'open'}_end={e or 'open'}_w={w}")
 
 

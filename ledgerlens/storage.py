@@ -3,6 +3,7 @@ HDFS or object storage alike, and the shared work folder of the session."""
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -50,6 +51,11 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return posixpath.join(work_root(spark), "ledgerlens", *pieces)
 
 
+def source_key(path: str) -> str:
+    """A short folder name for results that belong to one source path."""
+    return hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]
+
+
 def remove_own_output(spark: SparkSession, path: str) -> None:
     """Delete a folder this run has just written (never a path from the caller or the data)."""
     fs, hpath = _fs_and_path(spark, path)

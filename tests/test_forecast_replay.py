@@ -19,12 +19,15 @@ from ledgerlens.sources.tables import read_table, read_transfers
 def test_forecast_matches_numpy_fit(spark, sf_dir):
     t = read_transfers(spark, sf_dir)
     pdf = t.select("fromChain", "timestamp", "txhash", "amount").toPandas()
-    pdf = pdf.dropna(subset=["fromChain", "timestamp"])
+    pdf = pdf.dropna(subset=["timestamp"])
     pdf["day"] = (pdf.timestamp // 86_400_000).astype("int64")
+    last = int(pdf.day.max())
+    pdf = pdf.dropna(subset=["fromChain"])
     got = {(r.fromChain, r.date): r for r in forecast.daily_volume_forecast(t).collect()}
     epoch = dt.date(1970, 1, 1)
     for chain, g in pdf.groupby("fromChain"):
         daily = g.groupby("day").agg(n=("txhash", "count"), amt=("amount", "sum"))
+        daily = daily.reindex(range(int(daily.index.min()), last + 1), fill_value=0)
         days = daily.index.to_numpy(dtype=float)
         for col, name in (("n", "tx_count_forecast"), ("amt", "amount_forecast")):
             y = daily[col].to_numpy(dtype=float)
@@ -32,7 +35,6 @@ def test_forecast_matches_numpy_fit(spark, sf_dir):
             resid = y - (intercept + slope * days)
             weekday = [(epoch + dt.timedelta(days=int(d))).isoweekday() % 7 for d in days]
             offsets = {w: resid[[i for i, x in enumerate(weekday) if x == w]].mean() for w in set(weekday)}
-            last = int(days.max())
             for k in range(1, 8):
                 d = last + k
                 w = (epoch + dt.timedelta(days=d)).isoweekday() % 7
