@@ -61,3 +61,9 @@ def to_date(value: dt.date | str | None) -> dt.date | None:
 def day_start_ms(day: dt.date) -> int:
     """Epoch milliseconds of 00:00 UTC on ``day``."""
     return (day - EPOCH).days * MS_PER_DAY
+
+
+def local_millis(ts: Column | str, zone: str) -> Column:
+    """Epoch milliseconds moved by the zone's offset at that moment, so that the
+    UTC date and hour of the result are the local ones. Any session zone gives the same."""
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(_col(ts)), zone))

@@ -7,11 +7,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.functions.time import day_start_ms, to_date
 from ledgerlens.operators import features as feat
-from ledgerlens.operators import forecast, graph, labels, learning, quality, sketches
+from ledgerlens.operators import forecast, graph, labels, learning, quality, report, sketches, wallets
 from ledgerlens.operators import scoring as sc
 from ledgerlens.plans import batch_requests as br
-from ledgerlens.plans import ingest, merge, periods, requests
+from ledgerlens.plans import ingest, merge, periods, repair, requests
 from ledgerlens.plans.snapshot import write_scored_snapshot
 from ledgerlens.sources import csv_lines
 from ledgerlens.sources.tables import read_table, read_transfers
@@ -78,6 +79,51 @@ def label_resolution(spark, tables_dir):
     return labels.label_resolution(read_table(spark, tables_dir, "address_labels"))
 
 
+def _resolved(spark, tables_dir):
+    return labels.label_resolution(read_table(spark, tables_dir, "address_labels"))
+
+
+def transfer_log_repair(spark, tables_dir):
+    """Writes the repaired and the quarantined rows and returns the repaired ones."""
+    chains, denoms = read_table(spark, tables_dir, "chains"), read_table(spark, tables_dir, "denoms")
+    return repair.repair_transfer_log(_t(spark, tables_dir), chains, denoms).transfers
+
+
+# Wallets --------------------------------------------------------------------
+
+def cohort_retention(spark, tables_dir):
+    return wallets.cohort_retention(_t(spark, tables_dir))
+
+
+def wallet_daily_balances(spark, tables_dir):
+    return wallets.wallet_daily_balances(_t(spark, tables_dir))
+
+
+def label_exposure(spark, tables_dir):
+    return wallets.label_exposure(_t(spark, tables_dir), _resolved(spark, tables_dir))
+
+
+def round_trip_transfers(spark, tables_dir):
+    return wallets.round_trip_transfers(_t(spark, tables_dir))
+
+
+def funds_trace_over_time(spark, tables_dir, wallet="kestrel.kefwc54syruxn", start_date="2025-04-14"):
+    return wallets.funds_trace_over_time(_t(spark, tables_dir), wallet, day_start_ms(to_date(start_date)))
+
+
+def score_bot_separation(spark, tables_dir):
+    scored = sc.scored_addresses(feat.address_features(_t(spark, tables_dir)))
+    return wallets.score_bot_separation(scored, _resolved(spark, tables_dir))
+
+
+def localized_ranking_report(spark, tables_dir, start_date="2025-03-24", end_date="2025-04-06", zone="Europe/Berlin"):
+    """The report for German readers: local dates and hours, German tier names."""
+    tiers = [(0.75, "Diamant"), (0.5, "Gold"), (0.25, "Silber")]
+    return report.top_nodes_report(
+        _t(spark, tables_dir), start_date, end_date, time_zone=zone, tier_bounds=tiers, lowest_tier="Bronze"
+    ).nodes
+
+
 # Learning and forecasting ---------------------------------------------------
 
 def bot_address_classifier(spark, tables_dir):
@@ -161,6 +207,10 @@ def csv_transfer_scan(spark, tables_dir):
     return csv_lines.csv_transfer_scan(_lines(spark, tables_dir))
 
 
+def drop_reconciliation(spark, tables_dir):
+    return repair.drop_reconciliation(_lines(spark, tables_dir), _t(spark, tables_dir))
+
+
 def transfer_csv_ingest(spark, tables_dir):
     """Writes the curated and quarantine tables of this run and returns the curated rows."""
     out = work_dir(spark, "ingest", fresh=True)

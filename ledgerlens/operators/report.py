@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,10 +11,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.ordering import transfer_order
 from ledgerlens.functions.text import abbreviate
+from ledgerlens.functions.time import local_millis, to_date, utc_date
 from ledgerlens.operators.features import address_features
 from ledgerlens.operators.filters import DateLike, filter_date_range, with_transfer_columns
 from ledgerlens.operators.scoring import (
     DEFAULT_WEIGHT,
+    LOWEST_TIER,
+    TIER_BOUNDS,
     TOP_WEIGHTED_NODES_SQL,
     scored_addresses,
     top_weighted_nodes,
@@ -85,6 +90,9 @@ def top_nodes_report(
     tx_amount_weight: float = DEFAULT_WEIGHT,
     top_n: int = 10,
     abbreviate_ids: bool = True,
+    time_zone: str | None = None,
+    tier_bounds: Sequence[tuple[float, str]] = TIER_BOUNDS,
+    lowest_tier: str = LOWEST_TIER,
 ) -> RankingReport:
     """The full ranking report for a date range and weights.
 
@@ -92,11 +100,31 @@ def top_nodes_report(
     scores of different ranges are not comparable. Identifiers are cut to
     five characters for display unless ``abbreviate_ids`` is false; cut
     addresses may collide, so they no longer join back to the transfers.
+    Dates and hours are UTC, or local to ``time_zone`` (such as
+    ``Europe/Berlin``); the transfers keep their ``timestamp`` either way.
     """
-    sliced = filter_date_range(transfers.select(*TRANSFER_COLUMNS), start_date, end_date)
-    scored = scored_addresses(address_features(sliced), batch_quant_weight, tx_count_weight, tx_amount_weight)
+    rows = transfers.select(*TRANSFER_COLUMNS)
+    if time_zone is None:
+        sliced = timed = filter_date_range(rows, start_date, end_date)
+    else:
+        # A day more on each side in UTC holds the local range, and reaches the scan as a filter.
+        first, last, day = to_date(start_date), to_date(end_date), dt.timedelta(days=1)
+        near = filter_date_range(rows, first and first - day, last and last + day)
+        local = near.withColumns({"utc": F.col("timestamp"), "timestamp": local_millis("timestamp", time_zone)})
+        timed = filter_date_range(local, start_date, end_date)
+        sliced = timed.withColumn("timestamp", F.col("utc")).drop("utc")
+    scored = scored_addresses(
+        address_features(timed),
+        batch_quant_weight,
+        tx_count_weight,
+        tx_amount_weight,
+        tier_bounds,
+        lowest_tier,
+    )
     top = top_weighted_nodes(scored, top_n)
     related = related_transfers(sliced, top, top_n)
+    if time_zone is not None:
+        related = related.withColumn("date", utc_date(local_millis("timestamp", time_zone)))
     if not abbreviate_ids:
         return RankingReport(report_nodes(top, length=None), related)
     return RankingReport(report_nodes(top), abbreviated_identifiers(related))

@@ -53,6 +53,12 @@ FILE_QUERIES = [
     "transfer_duplicates_report",
     "chain_id_upgrade_flows",
     "label_resolution",
+    "cohort_retention",
+    "wallet_daily_balances",
+    "label_exposure",
+    "round_trip_transfers",
+    "funds_trace_over_time",
+    "transfer_log_repair",
 ]
 
 
