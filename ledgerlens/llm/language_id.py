@@ -26,6 +26,7 @@ LONGEST_WORD = 48
 # Every path through a word of n letters carries this factor to the power n, which keeps sums in range.
 LIFT = 16.0
 SMALLEST = 1e-9
+LETTER_BITS = 21
 REMEMBERED = 300_000
 
 
@@ -43,26 +44,48 @@ class PieceLattice:
 
     def __init__(self, pieces: Sequence[str], probabilities: np.ndarray):
         """``probabilities`` has a row for each piece, a last one for an unknown letter, and a column for each language."""
-        self.ids = {p: i for i, p in enumerate(pieces)}
-        self.longest = max(map(len, pieces), default=1)
+        self.unknown = len(pieces)
         lengths = np.array([*map(len, pieces), 1])
         self.lifted = np.maximum(probabilities, SMALLEST) * LIFT ** lengths[:, None]
+        # A prefix tree of the pieces: a step leads from one prefix over a letter to the next.
+        prefixes = sorted({p[:n] for p in pieces for n in range(1, len(p) + 1)})
+        nodes, ids = {p: i for i, p in enumerate(["", *prefixes])}, {p: i for i, p in enumerate(pieces)}
+        steps = np.array([nodes[p[:-1]] << LETTER_BITS | ord(p[-1]) for p in prefixes], np.int64)
+        order = np.argsort(steps)
+        self.steps, self.reached = np.append(steps[order], np.iinfo(np.int64).max), order + 1
+        self.piece = np.array([ids.get(p, -1) for p in nodes], np.int64)
 
     def edges(self, words: Sequence[str]) -> np.ndarray:
-        """(end, word, begin, piece) for every piece that occurs in a word, by end and word."""
-        ids, longest, unknown, found = self.ids, self.longest, len(self.ids), []
-        for w, word in enumerate(words):
-            for end in range(1, len(word) + 1):
-                known = False
-                for begin in range(max(0, end - longest), end):
-                    piece = ids.get(word[begin:end])
-                    if piece is not None:
-                        found += (end, w, begin, piece)
-                        known = begin == end - 1
-                if not known:
-                    found += (end, w, end - 1, unknown)
-        edges = np.array(found, np.int32).reshape(-1, 4)
-        return edges[np.argsort(edges[:, 0], kind="stable")]
+        """(end, word, begin, piece) for every piece that occurs in a word, by end and word.
+
+        All places of all words walk down the prefix tree together.
+        """
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+        lengths = np.array([*map(len, words)], np.int64)
+        stops = np.cumsum(lengths)
+        word = np.repeat(np.arange(len(words)), lengths)
+        begin = end = np.arange(len(letters))
+        node, found = np.zeros(len(letters), np.int64), []
+        single = np.zeros(len(letters), bool)
+        while len(begin):
+            step = node << LETTER_BITS | letters[end]
+            place = np.searchsorted(self.steps, step)
+            there = self.steps[place] == step
+            begin, end, node = begin[there], end[there] + 1, self.reached[place[there]]
+            piece = self.piece[node]
+            whole = piece >= 0
+            if not found:
+                single[begin[whole]] = True
+            found.append((begin[whole], end[whole], piece[whole]))
+            inside = end < stops[word[begin]]
+            begin, end, node = begin[inside], end[inside], node[inside]
+        rest = np.flatnonzero(~single)
+        found.append((rest, rest + 1, np.full(len(rest), self.unknown)))
+        begin, end, piece = map(np.concatenate, zip(*found))
+        word = word[begin]
+        first = (stops - lengths)[word]
+        order = np.argsort((end - first) * len(words) + word)
+        return np.stack([end - first, word, begin - first, piece], axis=1)[order]
 
     def forward(self, words: Sequence[str], edges: np.ndarray) -> np.ndarray:
         """alpha[end, word, language]: lifted sum over all segmentations of the first ``end`` letters."""
@@ -96,7 +119,7 @@ class PieceLattice:
             a, b = bounds[stop - 1], bounds[stop]
             np.add.at(beta, (begin[a:b], word[a:b]), beta[stop, word[a:b]] * self.lifted[piece[a:b], 0])
         use = alpha[begin, word] * self.lifted[piece, 0] * beta[end, word]
-        return np.bincount(piece, use * (counts / alpha[lengths, np.arange(len(words))])[word], len(self.ids) + 1)
+        return np.bincount(piece, use * (counts / alpha[lengths, np.arange(len(words))])[word], self.unknown + 1)
 
 
 def words_of(text: str | None) -> list[str]:
