@@ -56,15 +56,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """doc_id, lang, source, ids, n_tokens, and whether the ids decode to the text again."""
     vocabulary = read_vocabulary(vocabulary_path("byte_bpe_50k.json"))
-    coded = docs.select("*", byte_bpe.encode_and_decode(F.col("text"), vocabulary).alias("__coded"))
-    return coded.select(
-        "doc_id",
-        "lang",
-        "source",
-        F.col("__coded.ids").alias("ids"),
-        F.size("__coded.ids").alias("n_tokens"),
-        (F.col("__coded.decoded") == F.coalesce("text", F.lit(""))).alias("decodes_to_text"),
-    )
+    return byte_bpe.tokenize_documents(docs.select("doc_id", "lang", "source", "text"), vocabulary)
 
 
 STAGES = [

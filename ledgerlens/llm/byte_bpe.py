@@ -16,9 +16,11 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from ledgerlens.llm.batches import slices
 
@@ -29,6 +31,8 @@ UNCERTAIN_SPACE = regex.compile(r"\s |^ ")
 UNIT = regex.compile(r"(?<=\S)(?= )")
 # Words a Python worker remembers; the memory is emptied when it is full.
 REMEMBERED = 300_000
+# Bytes of words that are merged side by side; their trees take some forty times as much memory.
+MERGED_BYTES = 1_000_000
 NO_PAIR = 1 << 62
 
 
@@ -81,7 +85,13 @@ class BytePairCodec:
         widths: dict[int, list[int]] = {}
         for i, word in enumerate(words):
             widths.setdefault(1 << len(word).bit_length(), []).append(i)
-        for width, chosen in widths.items():
+        tiles = (
+            (width, rows[i : i + step])
+            for width, rows in widths.items()
+            for step in [max(1, MERGED_BYTES // width)]
+            for i in range(0, len(rows), step)
+        )
+        for width, chosen in tiles:
             ids = self._merge_rows([words[i] for i in chosen], width)
             kept = ids != self.none
             flat, ends = ids[kept].astype(np.int32).tobytes(), (4 * np.cumsum(kept.sum(axis=1))).tolist()
@@ -171,16 +181,43 @@ def codec(vocabulary_json: str) -> BytePairCodec:
     return BytePairCodec(vocabulary_json)
 
 
-def encode_and_decode(text: Column, vocabulary_json: str) -> Column:
-    """A struct for each text (NULL: empty): ``ids`` array<int> and ``decoded`` string, from those ids."""
+def decoded_text(ids: Column, vocabulary_json: str) -> Column:
+    """The text that an array of ids stands for (NULL: NULL)."""
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def both(texts: pd.Series) -> pd.DataFrame:
-        bpe = codec(vocabulary_json)
-        ids = list(bpe.encode(texts.tolist()))
-        return pd.DataFrame({"ids": ids, "decoded": map(bpe.decode, ids)})
+    @F.pandas_udf("string")
+    def decode(arrays: pd.Series) -> pd.Series:
+        return arrays.map(codec(vocabulary_json).decode, na_action="ignore")
+
+    return decode(ids)
+
+
+def tokenize_documents(docs: DataFrame, vocabulary_json: str, text_col: str = "text") -> DataFrame:
+    """Each row with its token ids in place of its text (NULL: empty).
 
-    return both(F.coalesce(text, F.lit("")))
+    Adds ``ids``, ``n_tokens`` and ``decodes_to_text``, whether the ids decode
+    to the text again. Ids leave a task in slices of some million characters,
+    so its memory does not grow with the texts of an Arrow batch. Columns of
+    these three names are replaced.
+    """
+    added = ["ids", "n_tokens", "decodes_to_text"]
+    kept = [c for c in docs.columns if c not in (text_col, *added)]
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = codec(vocabulary_json)
+        for batch in batches:
+            begin, texts = 0, batch.column(len(kept)).to_pylist()
+            for some in slices(texts):
+                ids = list(bpe.encode(some))
+                lengths = np.array([*map(len, ids)], np.int32)
+                whole = pa.array([bpe.decode(i) == text for i, text in zip(ids, some)])
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), np.concatenate(ids))
+                rest = batch.slice(begin, len(some)).columns[: len(kept)]
+                yield pa.RecordBatch.from_arrays([*rest, lists, pa.array(lengths), whole], names=[*kept, *added])
+                begin += len(some)
+
+    rows = docs.select(*kept, F.coalesce(text_col, F.lit("")).alias(text_col))
+    schema = docs.select(*kept).schema.add("ids", ArrayType(IntegerType())).add("n_tokens", "integer").add("decodes_to_text", "boolean")
+    return rows.mapInArrow(of_batches, schema)
 
 
 def token_digests(text: Column, vocabulary_json: str) -> Column:

@@ -337,3 +337,15 @@ def test_token_digests(spark, odd_docs):
     text = read_vocabulary(vocabulary("byte_bpe_50k.json"))
     for r in odd_docs.select("text", byte_bpe.token_digests(F.col("text"), text).alias("d")).collect():
         assert r.d.decoded_sha256 == hashlib.sha256((r.text or "").encode()).hexdigest()
+
+
+def test_tokenized_documents_decode_to_their_text(spark, odd_docs):
+    text = read_vocabulary(vocabulary("byte_bpe_50k.json"))
+    docs = odd_docs.select("doc_id", "text", F.lit("kept").alias("note"), F.lit("replaced").alias("ids"))
+    coded = byte_bpe.tokenize_documents(docs, text)
+    assert coded.columns == ["doc_id", "note", "ids", "n_tokens", "decodes_to_text"]
+    rows = coded.withColumn("back", byte_bpe.decoded_text(F.col("ids"), text)).collect()
+    assert all(r.decodes_to_text and r.note == "kept" and len(r.ids) == r.n_tokens for r in rows)
+    expected = [(r.doc_id, r.text or "") for r in docs.collect()]
+    assert sorted(((r.doc_id, r.back) for r in rows), key=repr) == sorted(expected, key=repr)
+    assert byte_bpe.tokenize_documents(docs.limit(0), text).count() == 0
