@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.schema import FEATURE_COLUMNS, NORM_COLUMNS
+from ledgerlens.storage import Scratch
 
 BOT = "bot"
 
@@ -44,9 +45,11 @@ def bot_address_classifier(features: DataFrame, resolved_labels: DataFrame, thre
 
     A class-weighted logistic regression over standardised behaviour columns:
     weights balance bots against other labels, so the 0.5 cut aims at
-    balanced accuracy rather than at the majority class.
+    balanced accuracy rather than at the majority class. The features are
+    written once to the shared work folder, as training reads them repeatedly.
     """
-    feats, xs = behaviour_vector_columns(features.where(F.col("address").isNotNull()))
+    known = Scratch(features.sparkSession, "bot-classifier").write(features.where(F.col("address").isNotNull()))
+    feats, xs = behaviour_vector_columns(known)
     targets = resolved_labels.select("address", (F.col("label") == BOT).cast("double").alias("y"))
     train = feats.join(targets, "address", "inner")
     share = train.agg(F.avg("y")).first()[0] or 0.0
@@ -72,8 +75,11 @@ def address_behaviour_clusters(scored: DataFrame, k: int = 5, seed: int = 7) ->
     """K-means clusters over the scaled features, with each address's distance to its centre.
 
     Columns: ``address``, ``cluster``, ``distance``, and the cluster's size.
+    The scaled features are written once, as for the classifier.
     """
-    base = scored.where(F.col("address").isNotNull())
+    base = Scratch(scored.sparkSession, "behaviour-clusters").write(
+        scored.where(F.col("address").isNotNull()).select("address", *NORM_COLUMNS)
+    )
     assembler = VectorAssembler(inputCols=list(NORM_COLUMNS), outputCol="vec")
     vecs = assembler.transform(base)
     model = KMeans(featuresCol="vec", predictionCol="cluster", k=k, seed=seed, maxIter=50).fit(vecs)

@@ -25,7 +25,7 @@ from ledgerlens.operators.scoring import (
 from ledgerlens.schema import REPORT_NODE_COLUMNS, TRANSFER_COLUMNS
 
 # Up to this many top addresses both endpoints are tested in one semi-join.
-SEMI_JOIN_ADDRESSES = 1_000
+SEMI_JOIN_ADDRESSES = 50
 # Above this many top addresses the lookup side is shuffled instead of broadcast.
 BROADCAST_ADDRESS_LIMIT = 100_000
 
