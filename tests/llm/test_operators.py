@@ -209,6 +209,25 @@ def test_syncmers_are_free_of_context(spark):
     assert near[0] == near[4] == 1 and near[1] > 0.5 and near[2] == near[3] == near[5] == 0
 
 
+def test_long_texts_are_compared_whole(spark):
+    rng = random.Random(12)
+    words = made_up_text(rng, 4000).split()
+    text, passage = " ".join(words), " ".join(words[1000:1100])
+    changed = " ".join([*words[:2000], "other", *words[2001:]])
+    moved = f"{made_up_text(rng, 2900)} {passage} {made_up_text(rng, 1000)}"
+    shuffled = " ".join(rng.sample([" ".join(words[i : i + 5]) for i in range(0, 4000, 5)], 800))
+    rows = [(0, text), (1, changed), (2, moved), (3, shuffled), (4, f"{text} {text}")]
+    prints = spark.createDataFrame(rows, "id long, text string").select("id", syncmers.fingerprint(F.col("text")).alias("f"))
+    one = prints.where("id = 0").select(F.col("f").alias("g"))
+    got = {r.id: r for r in prints.crossJoin(one).select("*", syncmers.likeness(F.col("f"), F.col("g")).alias("n")).collect()}
+    places = [x >> 32 for x in got[0].f]
+    assert places == sorted(set(places)) and len(places) > 2000 and places[-1] > 3990
+    assert got[1].f != got[0].f and 0.99 < got[1].n < 1
+    shared = {x & syncmers.LOW for x in got[2].f} & {x & syncmers.LOW for x in got[0].f}
+    assert len(shared) > 45 and got[2].n == pytest.approx((len(shared) - 1) / (len(got[2].f) + len(got[0].f) - len(shared) + 1))
+    assert got[3].n < 0.2 and got[4].n == pytest.approx(0.5, abs=0.01)
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(10)
     rows = [(i, made_up_text(rng, rng.randint(0, 60)), None, rng.choice(["a", "a", "a", "b", "c", None]), 0) for i in range(3000)]
