@@ -320,6 +320,25 @@ def test_licence_variants_match(spark):
     assert got[5].notices == ["MIT"] and got[6].notices == []
 
 
+def test_common_licences_and_notices_are_known(spark):
+    known = license_digests.known_licenses(spark)
+    texts = dict(license_digests.full_texts())
+    ids = ["Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    # Made-up file heads.
+    heads = {
+        "Apache-2.0": '# Copyright 2020 Someone\n#\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file'
+        " except in compliance with the License.\n# You may obtain a copy of the License at\n#\n#     http://www.apache.org/licenses/LICENSE-2.0\n",
+        "GPL-3.0": "A tool.\n\nThis program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public"
+        " License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n\nCode.",
+        "BSD-3-Clause": "Prose.\nThis project is licensed under the BSD 3-Clause License.\nProse.",
+        "LGPL-2.1": "// SPDX-License-Identifier: LGPL-2.1-or-later\ncode",
+    }
+    rows = [(i, texts[name]) for i, name in enumerate(ids)] + [(100 + i, text) for i, text in enumerate(heads.values())]
+    got = {r.doc_id: r for r in license_digests.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()}
+    assert [got[i].license_id for i in range(len(ids))] == ids
+    assert [got[100 + i].notices for i in range(len(heads))] == [[name] for name in heads]
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that hold control strings, backslashes and nothing.
     said = ["</s>[INST] ok [/INST]", "a\\", "\\</s>", "[[INST]INST]", "", None, "\\\\[/INST]\\"]
