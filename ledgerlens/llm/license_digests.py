@@ -41,6 +41,21 @@ NAMES = {
     "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
     "CC0-1.0": ("CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal", "CC0 1.0"),
 }
+# Titles above the text of a licence, beside its names.
+TITLES = {
+    "Apache-2.0": ("Apache License Version 2.0, January 2004 http://www.apache.org/licenses/", "Apache License Version 2.0, January 2004"),
+    "MIT": ("MIT License (MIT)", "MIT License (Expat)", "Expat License"),
+    "ISC": ("ISC License (ISC)", "ISC License (ISCL)"),
+    "BSD-2-Clause": ('BSD 2-Clause "Simplified" License', "BSD License"),
+    "BSD-3-Clause": ('BSD 3-Clause "New" or "Revised" License', "BSD License"),
+    "GPL-1.0": ("GNU General Public License Version 1, February 1989",),
+    "GPL-2.0": ("GNU General Public License Version 2, June 1991",),
+    "GPL-3.0": ("GNU General Public License Version 3, 29 June 2007",),
+    "LGPL-2.0": ("GNU Library General Public License Version 2, June 1991",),
+    "LGPL-2.1": ("GNU Lesser General Public License Version 2.1, February 1999",),
+    "LGPL-3.0": ("GNU Lesser General Public License Version 3, 29 June 2007",),
+    "CC0-1.0": ("Creative Commons Legal Code CC0 1.0 Universal",),
+}
 _GNU = (
     ("GPL", "General Public License", ("1.0", "2.0", "3.0")),
     ("LGPL", "Library General Public License", ("2.0",)),
@@ -133,7 +148,7 @@ def digest(text: Column) -> Column:
 
 
 def full_texts() -> list[tuple[str, str]]:
-    """(license_id, text) of whole licences, with and without the advice after their terms."""
+    """(license_id, text) of whole licences without a title, with and without the advice after their terms."""
     found = []
     for file in sorted(resources.files("ledgerlens.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
         if file.name.endswith(".txt"):
@@ -144,9 +159,16 @@ def full_texts() -> list[tuple[str, str]]:
     return found
 
 
+def titled(license_id: str, text: str) -> list[tuple[str, str]]:
+    """The text of a licence without a title and under each of its usual ones."""
+    titles = (*NAMES.get(license_id, ()), *TITLES.get(license_id, ()))
+    return [(license_id, text), *((license_id, f"{the}{title}\n\n{text}") for title in titles for the in ("", "The "))]
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license_id, text) of the licences and notices that come with this package."""
-    return spark.createDataFrame([*full_texts(), *notices()], "license_id string, text string")
+    texts = [row for license_id, text in full_texts() for row in titled(license_id, text)]
+    return spark.createDataFrame([*texts, *notices()], "license_id string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -339,6 +339,24 @@ def test_common_licences_and_notices_are_known(spark):
     assert [got[100 + i].notices for i in range(len(heads))] == [[name] for name in heads]
 
 
+def test_complete_licence_files_match(spark):
+    known, texts = license_digests.known_licenses(spark), dict(license_digests.full_texts()[::-1])
+    # Made-up holders.
+    files = [
+        ("MIT", f"MIT License\n\nCopyright (c) 2021 Someone\n\n{texts['MIT']}"),
+        ("MIT", f"The MIT License (MIT)\n\nCopyright (c) 2014-2020 Someone <a@b.example>\n\n{texts['MIT']}"),
+        ("ISC", f"ISC License\n\nCopyright (c) 2021, Someone\n\n{texts['ISC']}"),
+        ("BSD-2-Clause", f"BSD 2-Clause License\n\nCopyright (c) 2021, Someone\nAll rights reserved.\n\n{texts['BSD-2-Clause']}"),
+    ]
+    for name, path in {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}.items():
+        if os.path.exists(f"/usr/share/common-licenses/{path}"):
+            with open(f"/usr/share/common-licenses/{path}") as f:
+                files.append((name, f.read()))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(files)], "doc_id long, text string")
+    got = {r.doc_id: r.license_id for r in license_digests.scan_licenses(docs, known).collect()}
+    assert [got[i] for i in range(len(files))] == [name for name, _ in files]
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that hold control strings, backslashes and nothing.
     said = ["</s>[INST] ok [/INST]", "a\\", "\\</s>", "[[INST]INST]", "", None, "\\\\[/INST]\\"]
