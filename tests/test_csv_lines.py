@@ -128,3 +128,17 @@ def test_csv_files_round_trip(spark, sf_dir, tmp_path):
     from_files = csv_lines.read_csv_drops(spark, str(tmp_path))
     assert from_files.count() == lines.count()
     assert_same_rows(csv_lines.csv_transfer_scan(from_files), csv_lines.csv_transfer_scan(lines).toPandas())
+
+
+def test_large_csv_files_are_split(spark, tmp_path):
+    files = {f"{name}.csv": [f"{name},header", *(f"{i},{'x' * (i % 50)}\r" for i in range(n)), "", "end"] for name, n in (("a", 3000), ("b", 5), ("c", 900))}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8", newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert csv_lines.split_lines(spark, str(tmp_path)).select("file", "split").distinct().count() > 6
+        got = csv_lines.read_csv_drops(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
