@@ -14,6 +14,7 @@ from ledgerlens.llm import (
     byte_bpe,
     language_id,
     license_digests,
+    log_bilinear,
     quality_divergence,
     simhash_links,
     source_mixing,
@@ -88,3 +89,14 @@ def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocabulary = read_vocabulary(vocabulary_path("byte_bpe_50k.json"))
     digests = byte_bpe.token_digests(F.col("text"), vocabulary)
     return documents(spark, tables_dir).select("doc_id", digests.alias("d")).select("doc_id", "d.*")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a language model finds every document.
+
+    A seventh of the documents, picked by a checksum of the id, is held out of the training.
+    """
+    docs = documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = log_bilinear.score_texts(docs, log_bilinear.fit_model(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
