@@ -21,11 +21,10 @@ from ledgerlens.llm.batches import slices
 
 UNKNOWN = "und"
 LETTERS = regex.compile(r"\p{L}+")
-# Longer runs of letters are scored in slices of this length.
-LONGEST_WORD = 48
-# Every path through a word of n letters carries this factor to the power n, which keeps sums in range.
-LIFT = 16.0
-SMALLEST = 1e-9
+# The least probability of a piece, the same in every language, so that pieces none has learned tell nothing.
+SMALLEST = 1e-8
+# Words that are scored together hold about this many letters, counting all as long as the longest.
+LETTERS_AT_ONCE = 1_000_000
 LETTER_BITS = 21
 REMEMBERED = 300_000
 
@@ -45,8 +44,7 @@ class PieceLattice:
     def __init__(self, pieces: Sequence[str], probabilities: np.ndarray):
         """``probabilities`` has a row for each piece, a last one for an unknown letter, and a column for each language."""
         self.unknown = len(pieces)
-        lengths = np.array([*map(len, pieces), 1])
-        self.lifted = np.maximum(probabilities, SMALLEST) * LIFT ** lengths[:, None]
+        self.logs = np.log(np.maximum(probabilities, SMALLEST))
         # A prefix tree of the pieces: a step leads from one prefix over a letter to the next.
         prefixes = sorted({p[:n] for p in pieces for n in range(1, len(p) + 1)})
         nodes, ids = {p: i for i, p in enumerate(["", *prefixes])}, {p: i for i, p in enumerate(pieces)}
@@ -87,47 +85,64 @@ class PieceLattice:
         order = np.argsort((end - first) * len(words) + word)
         return np.stack([end - first, word, begin - first, piece], axis=1)[order]
 
+    def sums(self, start: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Log of the summed probabilities of all ways from ``start`` to each place of each word.
+
+        ``start`` is [place, word, language], -inf but where the ways begin. ``edges``
+        are (place, word, earlier place, piece) in the order in which places are reached.
+        Logarithms keep words of any length in range.
+        """
+        cuts = [0, *(np.flatnonzero(np.diff(edges[:, 0])) + 1).tolist(), len(edges)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            place, word, earlier, piece = edges[a:b].T
+            new = np.r_[True, word[1:] != word[:-1]]
+            first, group = np.flatnonzero(new), np.cumsum(new) - 1
+            ways = start[earlier, word] + self.logs[piece]
+            top = np.maximum.reduceat(ways, first)
+            start[place[0], word[first]] = top + np.log(np.add.reduceat(np.exp(ways - top[group]), first))
+        return start
+
     def forward(self, words: Sequence[str], edges: np.ndarray) -> np.ndarray:
-        """alpha[end, word, language]: lifted sum over all segmentations of the first ``end`` letters."""
-        longest = max(map(len, words), default=0)
-        alpha = np.zeros((longest + 1, len(words), self.lifted.shape[1]))
-        alpha[0] = 1
-        bounds = np.searchsorted(edges[:, 0], np.arange(1, longest + 2))
-        for end, (a, b) in enumerate(zip(bounds, bounds[1:]), 1):
-            _, word, begin, piece = edges[a:b].T
-            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            alpha[end, word[first]] = np.add.reduceat(alpha[begin, word] * self.lifted[piece], first)
-        return alpha
+        """[end, word, language]: over all segmentations of the first ``end`` letters."""
+        start = np.full((max(map(len, words), default=0) + 1, len(words), self.logs.shape[1]), -np.inf)
+        start[0] = 0
+        return self.sums(start, edges)
 
     def log_likelihood(self, words: Sequence[str]) -> np.ndarray:
         """One row for each word, one column for each language."""
         if not words:
-            return np.zeros((0, self.lifted.shape[1]))
-        lengths = np.array([*map(len, words)])
-        alpha = self.forward(words, self.edges(words))
-        return np.log(alpha[lengths, np.arange(len(words))]) - lengths[:, None] * np.log(LIFT)
+            return np.zeros((0, self.logs.shape[1]))
+        return self.forward(words, self.edges(words))[[*map(len, words)], np.arange(len(words))]
 
     def expected_counts(self, words: Sequence[str], counts: np.ndarray) -> np.ndarray:
         """How often each piece is used on average over all segmentations (one language)."""
-        edges, lengths = self.edges(words), np.array([*map(len, words)])
-        alpha = self.forward(words, edges)[:, :, 0]
-        beta = np.zeros_like(alpha)
-        beta[lengths, np.arange(len(words))] = 1
+        edges, whole = self.edges(words), ([*map(len, words)], np.arange(len(words)))
+        before = self.forward(words, edges)
+        after = np.full_like(before, -np.inf)
+        after[whole] = 0
         end, word, begin, piece = edges.T
-        bounds = np.searchsorted(end, np.arange(1, len(alpha) + 1))
-        for stop in range(len(alpha) - 1, 0, -1):
-            a, b = bounds[stop - 1], bounds[stop]
-            np.add.at(beta, (begin[a:b], word[a:b]), beta[stop, word[a:b]] * self.lifted[piece[a:b], 0])
-        use = alpha[begin, word] * self.lifted[piece, 0] * beta[end, word]
-        return np.bincount(piece, use * (counts / alpha[lengths, np.arange(len(words))])[word], self.unknown + 1)
+        back = np.lexsort((word, -begin))
+        after = self.sums(after, np.stack([begin, word, end, piece], axis=1)[back])
+        use = before[begin, word, 0] + self.logs[piece, 0] + after[end, word, 0] - before[whole][word, 0]
+        return np.bincount(piece, np.exp(use) * counts[word], self.unknown + 1)
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case runs of letters, long ones in slices."""
-    words = LETTERS.findall((text or "").lower())
-    if any(len(w) > LONGEST_WORD for w in words):
-        words = [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
-    return words
+    """Lower-case runs of letters."""
+    return LETTERS.findall((text or "").lower())
+
+
+def by_length(words: Sequence[str]) -> Iterator[slice]:
+    """Slices of words in ascending length that are scored together."""
+    begin = 0
+    for i, word in enumerate(words):
+        if i > begin and (i - begin + 1) * len(word) > LETTERS_AT_ONCE:
+            yield slice(begin, i)
+            begin = i
+    if begin < len(words):
+        yield slice(begin, len(words))
 
 
 def fit_languages(
@@ -165,15 +180,17 @@ def fit_languages(
         order = np.argsort([*map(len, strings)], kind="stable")
         share = np.full((len(pieces) + 1, 1), 1 / (len(pieces) + 1))
         for _ in range(rounds):
-            lattice, used = PieceLattice(pieces, share), np.full(len(pieces) + 1, 0.01)
-            for i in range(0, len(order), 20_000):
-                part = order[i : i + 20_000]
-                used += lattice.expected_counts([strings[j] for j in part], seen[part])
+            lattice, used = PieceLattice(pieces, share), np.zeros(len(pieces) + 1)
+            for some in by_length([strings[j] for j in order]):
+                used += lattice.expected_counts([strings[j] for j in order[some]], seen[order[some]])
             share = (used / used.sum())[:, None]
         return pd.DataFrame({"lang": rows["lang"].iloc[:1], "share": [share[:, 0].tolist()]})
 
     fitted = sorted(counts.groupBy("lang").applyInPandas(fit, "lang string, share array<double>").collect())
-    return [r.lang for r in fitted], np.array([r.share for r in fitted]).reshape(len(fitted), len(pieces) + 1).T
+    shares = np.array([r.share for r in fitted]).reshape(len(fitted), len(pieces) + 1).T
+    # A letter that no piece holds is as likely in every language: it tells nothing.
+    shares[-1] = shares[-1].max(initial=SMALLEST)
+    return [r.lang for r in fitted], shares
 
 
 def predict_language(text: Column, pieces: Sequence[str], languages: Sequence[str], probabilities: np.ndarray) -> Column:
@@ -196,7 +213,7 @@ def predict_language(text: Column, pieces: Sequence[str], languages: Sequence[st
                 rows, new = {}, list(set(chain.from_iterable(cut)))
                 memory.update(rows=rows, table=np.zeros((0, len(languages))))
             new.sort(key=len)
-            parts = [memory["lattice"].log_likelihood(new[i : i + 20_000]) for i in range(0, len(new), 20_000)]
+            parts = [memory["lattice"].log_likelihood(new[part]) for part in by_length(new)]
             rows.update(zip(new, range(len(rows), len(rows) + len(new))))
             table = memory["table"] = np.concatenate([memory["table"], *parts])
             for words in cut:

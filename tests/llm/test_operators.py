@@ -150,11 +150,15 @@ def test_language_of_held_out_texts(spark):
     languages, shares = language_id.fit_languages(docs.where("doc_id < 200"), pieces)
     assert languages == ["de", "en", "fr"]
     odd = spark.createDataFrame([(1000, None, None, None, None), (1001, "12 !", None, None, None), (1002, "the" * 90, None, None, None)], DOCS)
+    # A made-up sentence of each language before 5,000 letters that no language has learned.
+    unlearned = [(1003 + i, f"{VOICES[l]} {chr(0x10D0) * 5000}", None, None, None) for i, l in enumerate(languages)]
+    odd = odd.union(spark.createDataFrame(unlearned, DOCS))
     found = language_id.predict_language(F.col("text"), pieces, languages, shares)
     got = {r.doc_id: r.f for r in docs.unionByName(odd).select("doc_id", found.alias("f")).collect()}
     held_out = rows[200:]
     assert sum(got[r[0]].lang_pred == r[2] for r in held_out) >= 0.95 * len(held_out)
     assert got[1000].lang_pred == got[1001].lang_pred == "und"
+    assert [got[1003 + i].lang_pred for i in range(3)] == languages
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
