@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.time import day_start_ms, to_date
 from ledgerlens.operators import features as feat
-from ledgerlens.operators import forecast, graph, labels, learning, quality, report, sketches, wallets
+from ledgerlens.operators import forecast, graph, labels, learning, quality, report, similarity, sketches, wallets
 from ledgerlens.operators import scoring as sc
 from ledgerlens.plans import batch_requests as br
 from ledgerlens.plans import ingest, merge, periods, repair, requests
 from ledgerlens.plans.snapshot import write_scored_snapshot
-from ledgerlens.sources import csv_lines
+from ledgerlens.sources import csv_export, csv_lines
 from ledgerlens.sources.tables import read_table, read_transfers
 from ledgerlens.storage import source_key, work_dir
 
@@ -37,6 +37,10 @@ def address_components(spark, tables_dir):
     return graph.address_components(_t(spark, tables_dir))
 
 
+def network_core(spark, tables_dir):
+    return graph.network_core(_t(spark, tables_dir))
+
+
 def two_hop_neighbourhood(spark, tables_dir, source=BUSIEST_WALLET):
     return graph.two_hop_neighbourhood(_t(spark, tables_dir), source)
 
@@ -83,6 +87,10 @@ def _resolved(spark, tables_dir):
     return labels.label_resolution(read_table(spark, tables_dir, "address_labels"))
 
 
+def labels_at_transfer_time(spark, tables_dir):
+    return labels.labels_at_transfer_time(_t(spark, tables_dir), read_table(spark, tables_dir, "address_labels"))
+
+
 def transfer_log_repair(spark, tables_dir):
     """Writes the repaired and the quarantined rows and returns the repaired ones."""
     chains, denoms = read_table(spark, tables_dir, "chains"), read_table(spark, tables_dir, "denoms")
@@ -103,6 +111,10 @@ def label_exposure(spark, tables_dir):
     return wallets.label_exposure(_t(spark, tables_dir), _resolved(spark, tables_dir))
 
 
+def shared_receiver_wallets(spark, tables_dir):
+    return similarity.shared_receiver_wallets(_t(spark, tables_dir))
+
+
 def round_trip_transfers(spark, tables_dir):
     return wallets.round_trip_transfers(_t(spark, tables_dir))
 
@@ -117,11 +129,19 @@ def score_bot_separation(spark, tables_dir):
 
 
 def localized_ranking_report(spark, tables_dir, start_date="2025-03-24", end_date="2025-04-06", zone="Europe/Berlin"):
-    """The report for German readers: local dates and hours, German tier names."""
+    """The report for German readers: local dates and hours, German tier names.
+
+    Writes the nodes and the transfer list side by side, logs where, and returns the nodes.
+    """
     tiers = [(0.75, "Diamant"), (0.5, "Gold"), (0.25, "Silber")]
-    return report.top_nodes_report(
+    ranking = report.top_nodes_report(
         _t(spark, tables_dir), start_date, end_date, time_zone=zone, tier_bounds=tiers, lowest_tier="Bronze"
-    ).nodes
+    )
+    out = work_dir(spark, "localized_ranking_report", fresh=True)
+    ranking.nodes.write.parquet(f"{out}/nodes")
+    ranking.transfers.write.parquet(f"{out}/transfers")
+    log.info("wrote nodes and transfers below %s", out)
+    return spark.read.parquet(f"{out}/nodes")
 
 
 # Learning and forecasting ---------------------------------------------------
@@ -219,6 +239,13 @@ def transfer_csv_ingest(spark, tables_dir):
     return ingest.read_curated(spark, result)
 
 
+def large_csv_load(spark, tables_dir):
+    """Exports the transfer log as one CSV file and loads it again."""
+    path = f"{work_dir(spark, 'csv-export', fresh=True)}.csv"
+    csv_export.export_single_csv(_t(spark, tables_dir), path)
+    return csv_export.read_single_csv(spark, path)
+
+
 def transfer_incremental_merge(spark, tables_dir):
     """Merges the parsed drops into the append-only table of this source and returns its rows.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlens.storage import Scratch, ensure_checkpoint_dir
 
@@ -166,6 +167,45 @@ def address_components(transfers: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("address", "component", "component_size")
 
 
+def network_core(transfers: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """How deep each address sits in the network: address, links (distinct partners), coreness.
+
+    Coreness is the greatest k for which the address belongs to a group whose members
+    all have k partners inside it. Every address starts with its number of partners and
+    falls, round by round, to the greatest h for which h partners stand at h or more;
+    where nothing falls any more, the values are exact. Partners are counted by value
+    first, so a hub's partners never meet in one task.
+    """
+    scratch = Scratch(transfers.sparkSession, "network-core")
+    linked = transfers.where("fromAddress != toAddress").select(
+        F.explode(
+            F.array(
+                F.struct(F.col("fromAddress").alias("address"), F.col("toAddress").alias("partner")),
+                F.struct(F.col("toAddress").alias("address"), F.col("fromAddress").alias("partner")),
+            )
+        ).alias("l")
+    )
+    links = scratch.write(linked.select("l.*").distinct())
+    degrees = links.groupBy("address").agg(F.count("*").alias("links"))
+    written = values = scratch.write(degrees.select("address", F.col("links").alias("core")))
+    own_first = Window.partitionBy("address").orderBy(F.desc("value"))
+    for _ in range(max_rounds):
+        partners = values.select(F.col("address").alias("partner"), F.col("core").alias("value"))
+        # A partner above the address's own value counts as much as one at it.
+        seen = links.join(partners, "partner").join(values, "address")
+        tally = seen.groupBy("address", "core", F.least("value", "core").alias("value")).agg(F.count("*").alias("n"))
+        reached = tally.withColumn("reached", F.least("value", F.sum("n").over(own_first)))
+        fallen = scratch.write(reached.groupBy("address", F.col("core").alias("before")).agg(F.max("reached").alias("core")))
+        scratch.drop(written)
+        written, values = fallen, fallen.select("address", "core")
+        if fallen.where("core < before").isEmpty():
+            break
+    else:
+        raise RuntimeError(f"values still fall after {max_rounds} rounds")
+    known = vertices(transfers).join(degrees, "address", "left").join(values, "address", "left")
+    return known.select("address", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("core", F.lit(0)).alias("coreness"))
+
+
 def two_hop_neighbourhood(transfers: DataFrame, source: str) -> DataFrame:
     """Addresses reached from ``source`` in one or two directed hops, with direct row counts."""
     ensure_checkpoint_dir(transfers.sparkSession)

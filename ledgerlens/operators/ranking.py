@@ -14,8 +14,8 @@ from ledgerlens.storage import ensure_checkpoint_dir
 LARGE_TOP = 100_000
 
 
-def global_rank(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add ``rank`` (1-based, in ``order``) to every row without one task seeing them all.
+def global_order(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add each row's place (1-based, in ``order``) as ``name`` without one task seeing them all.
 
     The rows are range-partitioned by the sort, each partition numbers its own
     rows, and a partition's offset is the row count of the partitions before
@@ -29,8 +29,13 @@ def global_rank(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     # One row per partition of the sort: a bounded broadcast.
-    ranked = local.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn("rank", (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_local", "_offset")
+    placed = local.join(F.broadcast(offsets), "_pid")
+    return placed.withColumn(name, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")
+
+
+def global_rank(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add ``rank`` (1-based, in ``order``) to every row."""
+    return global_order(df, order, "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def ranked_top(df: DataFrame, order: Sequence[Column], n: int, partition: Sequence[str] | None = None) -> DataFrame:

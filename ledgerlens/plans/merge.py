@@ -5,7 +5,7 @@ The merged table lives under a root folder as numbered parts
 in it, and the table is the union of its complete parts. A merge:
 
 1. builds part 1 from the raw transfer log, exact copies collapsed, if the
-   table has no complete part yet;
+   table has no complete part yet; later merges take the log's rows as incoming ones;
 2. keeps the incoming rows that are new: distinct over the twelve columns,
    then a NULL-safe anti-join on all twelve against the complete parts;
 3. writes them, if there are any, as the next part.
@@ -75,9 +75,11 @@ def _read_parts(spark: SparkSession, root: str, parts: list[int]) -> DataFrame:
 
 
 def merge_into(spark: SparkSession, root: str, base: DataFrame, incoming: DataFrame) -> MergeResult:
-    """Merge ``incoming`` into the table at ``root``; ``base`` seeds it when it is empty."""
+    """Merge ``incoming`` and the log ``base`` into the table at ``root``; ``base`` seeds it when it is empty."""
     parts = complete_parts(spark, root)
-    if not parts:
+    if parts:
+        incoming = incoming.select(*TRANSFER_COLUMNS).unionByName(base.select(*TRANSFER_COLUMNS))
+    else:
         distinct_transfers(base).write.mode("overwrite").parquet(_part_path(root, 1))
         parts = [1]
     current = _read_parts(spark, root, parts)

@@ -63,6 +63,35 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def join_files(spark: SparkSession, folders: list[str], target: str) -> None:
+    """Join the part files of written folders, in order, to the one file ``target``.
+
+    The file appears under its name once it is whole. Its bytes stream through the
+    driver without being held there. The part folders are this run's own and are removed.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs, path = _fs_and_path(spark, target)
+    growing = jvm.org.apache.hadoop.fs.Path(f"{target}.{uuid.uuid4().hex}.part")
+    out = fs.create(growing, False)
+    try:
+        for folder in folders:
+            for name in list_children(spark, folder):
+                if name.startswith("part-"):
+                    source, part = _fs_and_path(spark, posixpath.join(folder, name))
+                    data = source.open(part)
+                    try:
+                        jvm.org.apache.hadoop.io.IOUtils.copyBytes(data, out, conf, False)
+                    finally:
+                        data.close()
+    finally:
+        out.close()
+    if fs.exists(path) or not fs.rename(growing, path):
+        fs.delete(growing, False)
+        raise FileExistsError(target)
+    for folder in folders:
+        remove_own_output(spark, folder)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``DataFrame.checkpoint`` at the shared work root if nothing is set yet."""
     sc = spark.sparkContext

@@ -25,7 +25,14 @@ from ledgerlens.operators.report import report_nodes
 from ledgerlens.operators.scoring import scored_addresses, top_weighted_nodes
 from ledgerlens.plans.ingest import CURATED_COLUMNS
 from ledgerlens.schema import TRANSFER_SCHEMA
-from ledgerlens.sources.csv_lines import QUARANTINED, classify_lines, header_lines, quarantined_lines, typed_rows
+from ledgerlens.sources.csv_lines import (
+    NO_HEADER,
+    QUARANTINED,
+    classify_lines,
+    header_lines,
+    quarantined_lines,
+    typed_rows,
+)
 from ledgerlens.storage import exists
 from ledgerlens.streaming.changelog import changelog_writer, current_rows, run_available, batch_path
 
@@ -206,22 +213,26 @@ def windowed_volume_now(spark: SparkSession, root: str) -> DataFrame:
 def run_csv_ingest(stream: DataFrame, root: str):
     """Parse arriving CSV lines by the headers seen so far; append rows and quarantine.
 
-    Each batch first records its header lines, then parses its other lines
-    against every header recorded up to and including this batch. Outputs
-    are written per batch id, so a replayed batch overwrites its own output.
-    A line arriving before its file's header is quarantined as ``no_header``.
+    Each batch first records its header lines, then parses its other lines against every
+    header recorded up to and including this batch. A line that arrives before its file's
+    header waits for it: each batch takes up the lines that the one before left waiting.
+    Outputs are written per batch id, so a replayed batch overwrites its own output.
     """
-    headers_root = posixpath.join(root, "headers")
+    headers_root, waiting_root = (posixpath.join(root, name) for name in ("headers", "waiting"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         header_lines(batch).write.mode("overwrite").parquet(batch_path(headers_root, batch_id))
         known = spark.read.parquet(headers_root).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        if exists(spark, batch_path(waiting_root, batch_id - 1)):
+            batch = batch.unionByName(spark.read.schema(LINES_SCHEMA).parquet(batch_path(waiting_root, batch_id - 1)))
         classified = classify_lines(batch, known.dropDuplicates(["file_name"]))
         rows = typed_rows(classified, with_memo=False, with_date=True)
         rows.write.mode("overwrite").parquet(batch_path(posixpath.join(root, "curated"), batch_id))
         bad = quarantined_lines(classified)
-        bad.write.mode("overwrite").parquet(batch_path(posixpath.join(root, QUARANTINED), batch_id))
+        early = F.col("reason") == NO_HEADER
+        bad.where(~early).write.mode("overwrite").parquet(batch_path(posixpath.join(root, QUARANTINED), batch_id))
+        bad.where(early).drop("reason").write.mode("overwrite").parquet(batch_path(waiting_root, batch_id))
 
     query = (
         stream.writeStream.foreachBatch(process)

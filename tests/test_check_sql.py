@@ -57,6 +57,8 @@ FILE_QUERIES = [
     "wallet_daily_balances",
     "label_exposure",
     "round_trip_transfers",
+    "shared_receiver_wallets",
+    "labels_at_transfer_time",
     "funds_trace_over_time",
     "transfer_log_repair",
 ]

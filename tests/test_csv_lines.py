@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.sources import csv_lines
-from ledgerlens.sources.tables import read_table
+from ledgerlens.functions.time import utc_date
+from ledgerlens.sources import csv_export, csv_lines
+from ledgerlens.sources.tables import read_table, read_transfers
 from tests.helpers import assert_same_rows
 
 import pandas as pd
@@ -142,3 +145,40 @@ def test_large_csv_files_are_split(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = {(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)}
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_files_of_one_name_stay_apart(spark, tmp_path):
+    # Made-up drops: the same name in two folders, with other headers.
+    for folder, lines in (("a", ["txhash,amount", "A,1", "B,2"]), ("b", ["amount,txhash", "3,C", "4,D"])):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "drop.csv").write_text("\n".join(lines) + "\n")
+    rows = csv_lines.read_transfer_csv(spark, f"{tmp_path}/*").collect()
+    assert sorted((r.file_name, r.txhash, r.amount) for r in rows) == [
+        ("a/drop.csv", "A", 1.0), ("a/drop.csv", "B", 2.0), ("b/drop.csv", "C", 3.0), ("b/drop.csv", "D", 4.0)
+    ]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_one_large_file_round_trips(spark, sf_dir, odd_dir, which, tmp_path):
+    log = read_transfers(spark, sf_dir if which == "sf" else odd_dir)
+    # Made-up rows with everything that CSV has to protect.
+    hard = [('0012', ' a,"b"', "x\r\ny", 1e18, 5, "", "é", None, "A", "b", "c", "d"),
+            ("1", "a", "b", float("nan"), None, "t", ",", '"', " ", "b", "c", "d"), (None,) * 12]
+    log = log.unionByName(spark.createDataFrame(hard, log.schema))
+    path = str(tmp_path / "log.csv")
+    csv_export.export_single_csv(log, path)
+    assert os.path.isfile(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        loaded = csv_export.read_single_csv(spark, path)
+        if which == "sf":
+            assert loaded.select(F.spark_partition_id()).distinct().count() > 4
+        texts = [f.name for f in log.schema if f.dataType.simpleString() == "string"]
+        one_line = {c: F.nullif(F.translate(c, "\r\n", "  "), F.lit("")) for c in texts}
+        finite = F.when(~F.isnan("amount") & (F.abs("amount") < float("inf")), F.col("amount"))
+        expected = log.withColumns({**one_line, "amount": finite}).withColumn("date", utc_date("timestamp"))
+        assert_same_rows(loaded, expected.select(*loaded.columns).toPandas())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with pytest.raises(FileExistsError):
+        csv_export.export_single_csv(log, path)

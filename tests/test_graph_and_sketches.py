@@ -152,3 +152,22 @@ def test_components_on_a_long_path(spark):
     got = {r.address: (r.component, r.component_size) for r in graph.address_components(t).collect()}
     assert got["z.loner"] == ("z.loner", 1)
     assert {got[n] for n in names} == {("c.0000", 300)}
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_network_core_equals_a_plain_peel(spark, sf_dir, odd_dir, which):
+    log = read_transfers(spark, sf_dir if which == "sf" else odd_dir)
+    partners: dict[str, set[str]] = {}
+    for a, b in log.select("fromAddress", "toAddress").collect():
+        for one, other in ((a, b), (b, a)):
+            if one is not None:
+                partners.setdefault(one, set()).update({other} - {None, one})
+    links, left, core, k = {a: len(p) for a, p in partners.items()}, {a: set(p) for a, p in partners.items()}, {}, 0
+    while left:
+        least = min(left, key=lambda a: len(left[a]))
+        k = max(k, len(left[least]))
+        core[least] = k
+        for other in left.pop(least):
+            left[other].discard(least)
+    rows = graph.network_core(log).collect()
+    assert sorted(tuple(r) for r in rows) == sorted((a, links[a], core[a]) for a in partners)

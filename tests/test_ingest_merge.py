@@ -62,3 +62,13 @@ def test_quarantine_keeps_raw_text(spark, sf_dir):
     bad = csv_lines.quarantined_lines(csv_lines.classify_lines(lines))
     assert bad.where(F.col("line").isNull()).count() == 0
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {"invalid_csv", "field_count", "no_header"}
+
+
+def test_merge_takes_rows_that_reach_the_log_later(spark, sf_dir):
+    log = read_transfers(spark, sf_dir).limit(50)
+    root = tempfile.mkdtemp(prefix="merge-", dir="/tmp")
+    merge.merge_into(spark, root, log, log.limit(0))
+    later = log.unionByName(log.limit(1).withColumn("txhash", F.lit("made up: a later row")))
+    assert merge.merge_into(spark, root, later, log).rows_added == 1
+    assert merge.merge_into(spark, root, later, log).rows_added == 0
+    assert merge.read_merged(spark, root).where("txhash like 'made up%'").count() == 1

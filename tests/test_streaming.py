@@ -131,3 +131,15 @@ def test_compaction_keeps_current_rows(spark, transfers_pdf):
     assert_same_rows(sj.sender_stats_now(spark, root), summ.sender_stats(batch).toPandas())
     changelog.compact(spark, os.path.join(root, "state"), ["fromAddress"])
     assert_same_rows(sj.sender_stats_now(spark, root), summ.sender_stats(batch).toPandas())
+
+
+def test_lines_wait_for_their_header(spark, small_dir):
+    lines = read_table(spark, small_dir, "transfer_csv_lines")
+    folder = tempfile.mkdtemp(prefix="drops-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="stream-csv-", dir="/tmp")
+    for i, part in enumerate(("line_no > 20", "line_no between 2 and 20", "line_no = 1")):
+        lines.where(part).coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+        sj.run_csv_ingest(sj.csv_line_stream(spark, os.path.join(folder, "*"), 1), root)
+    assert_same_rows(sj.ingested_rows(spark, root), csv_lines.transfer_csv_rows(lines).toPandas())
+    bad = spark.read.parquet(os.path.join(root, csv_lines.QUARANTINED))
+    assert bad.count() == csv_lines.quarantined_lines(csv_lines.classify_lines(lines)).count()
