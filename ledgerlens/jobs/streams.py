@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.sources.tables import table_path
 from ledgerlens.storage import source_key, work_dir
+from ledgerlens.streaming import alerts
 from ledgerlens.streaming import jobs as sj
 
 
@@ -55,6 +56,12 @@ def stream_windowed_volume_watermarked(spark, tables_dir, lateness="2 hours"):
     return sj.windowed_volume_now(spark, root)
 
 
+def stream_unusual_activity_alerts(spark, tables_dir):
+    root = work_dir(spark, "streams", "activity_alerts", source_key(tables_dir))
+    alerts.run_activity_alerts(_transfers(spark, tables_dir), root)
+    return alerts.raised_alerts(spark, root)
+
+
 def stream_transfer_ingest(spark, tables_dir):
     root = work_dir(spark, "streams", "csv_ingest", source_key(tables_dir))
     sj.run_csv_ingest(sj.csv_line_stream(spark, table_path(tables_dir, "transfer_csv_lines")), root)
