@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -27,8 +28,8 @@ from ledgerlens.llm.batches import slices
 BLOCK_IDS = 4096
 PACKED_PERCENTILE = 95
 SEGMENT_IDS = 1_000_000
-# Words a Python worker remembers; the memory is emptied when it is full.
-REMEMBERED = 400_000
+# Words a Python worker remembers; when the memory is full, those that the texts at hand repeat stay.
+REMEMBERED = 600_000
 MARKS = b".,;:!?"
 HEADER, BLOCK = struct.Struct("<4sQI"), struct.Struct("<IHBH")
 MAGIC = b"PFB1"
@@ -98,41 +99,46 @@ class WordTokenizer:
         self.normal = Tokenizer(self.whole.model)
         self.normal.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.words: dict[bytes, bytes] = {}
-        self.letters: dict[str, bytes] = {}
+        self.letters: dict[bytes, bytes] = {}
 
     @staticmethod
-    def _tokenize(tokenizer, strings: list[str], known: dict) -> None:
+    def _tokenize(tokenizer, strings: list[bytes], known: dict) -> None:
         for i in range(0, len(strings), 10_000):
             part = strings[i : i + 10_000]
-            found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            known.update(zip(part, [np.array(x.ids, "<u4").tobytes() for x in found]))
+            found = tokenizer.encode_batch_fast([*map(bytes.decode, part)], add_special_tokens=False)
+            known.update(zip(part, [array("I", x.ids).tobytes() for x in found]))
 
     def _learn(self, words: set[bytes]) -> None:
-        plain, other = {}, {}
+        plain, other = [], []
         for word in words:
             core = word.rstrip(MARKS)
+            if core.isalpha():  # ASCII letters alone
+                plain.append((word, core.lower(), word[len(core) :]))
+                continue
             letters = core.decode()
             # The capital sigma has two small forms, which depend on its place.
             if letters.lower().isalpha() and is_normalized("NFC", letters) and "\u03a3" not in letters:
-                plain[word] = (letters.lower(), word[len(core) :].decode())
+                plain.append((word, letters.lower().encode(), word[len(core) :]))
             else:
-                other[word] = word.decode()
-        new = {letters for letters, _ in plain.values()}
+                other.append(word)
+        new = {letters for _, letters, _ in plain}
         if len(self.letters) + len(new) > REMEMBERED:
-            self.letters = {}
+            self.letters = {w: self.letters[w] for w in new.intersection(self.letters)}
         self._tokenize(self.normal, list(new.difference(self.letters)), self.letters)
-        rare: dict[str, bytes] = {"": b""}
-        self._tokenize(self.whole, list({marks for _, marks in plain.values() if marks}.union(other.values())), rare)
-        self.words.update((word, self.letters[letters] + rare[marks]) for word, (letters, marks) in plain.items())
-        self.words.update((word, rare[text]) for word, text in other.items())
+        rare: dict[bytes, bytes] = {b"": b""}
+        self._tokenize(self.whole, list({marks for _, _, marks in plain if marks}.union(other)), rare)
+        ids = self.letters
+        self.words.update([(word, ids[letters] + rare[marks]) for word, letters, marks in plain])
+        self.words.update([(word, rare[word]) for word in other])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
         for some in slices(texts):
             cut = [text.encode().split() for text in some]
-            new = set(chain.from_iterable(cut)).difference(self.words)
+            met = set(chain.from_iterable(cut))
+            new = met.difference(self.words)
             if len(self.words) + len(new) > REMEMBERED:
-                self.words, new = {}, set(chain.from_iterable(cut))
+                self.words = {w: self.words[w] for w in met.difference(new)}
             self._learn(new)
             for words in cut:
                 yield b"".join(map(self.words.__getitem__, words))
