@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.time import day_start_ms, to_date
 from ledgerlens.operators import features as feat
-from ledgerlens.operators import circles, forecast, graph, labels, learning, quality, report, similarity, sketches, wallets
+from ledgerlens.operators import breaks, circles, drains, forecast, graph, labels, learning, quality, report, similarity, sketches, wallets
 from ledgerlens.operators import scoring as sc
 from ledgerlens.plans import batch_requests as br
 from ledgerlens.plans import ingest, merge, periods, repair, requests
@@ -119,6 +119,14 @@ def circular_payments(spark, tables_dir):
     return circles.circular_payments(_t(spark, tables_dir))
 
 
+def drained_wallets(spark, tables_dir):
+    return drains.drained_wallets(_t(spark, tables_dir))
+
+
+def chain_volume_breaks(spark, tables_dir):
+    return breaks.chain_volume_breaks(read_table(spark, tables_dir, "transfer_arrivals"))
+
+
 def round_trip_transfers(spark, tables_dir):
     return wallets.round_trip_transfers(_t(spark, tables_dir))
 

@@ -57,6 +57,7 @@ FILE_QUERIES = [
     "wallet_daily_balances",
     "label_exposure",
     "round_trip_transfers",
+    "drained_wallets",
     "circular_payments",
     "shared_receiver_wallets",
     "labels_at_transfer_time",
