@@ -8,6 +8,7 @@ and the expressions stay inside whole-stage code generation.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,12 +59,17 @@ def to_date(value: dt.date | str | None) -> dt.date | None:
     return dt.date.fromisoformat(str(value))
 
 
-def day_start_ms(day: dt.date) -> int:
-    """Epoch milliseconds of 00:00 UTC on ``day``."""
-    return (day - EPOCH).days * MS_PER_DAY
+def day_start_ms(day: dt.date, zone: str | None = None) -> int:
+    """Epoch milliseconds at which ``day`` begins in UTC, or in ``zone`` (such as ``Europe/Berlin``)."""
+    if zone is None:
+        return (day - EPOCH).days * MS_PER_DAY
+    return int(dt.datetime(day.year, day.month, day.day, tzinfo=ZoneInfo(zone)).timestamp()) * 1000
 
 
-def local_millis(ts: Column | str, zone: str) -> Column:
+def local_millis(ts: Column | str, zone: str | None) -> Column:
     """Epoch milliseconds moved by the zone's offset at that moment, so that the
-    UTC date and hour of the result are the local ones. Any session zone gives the same."""
+    UTC date and hour of the result are the local ones. Any session zone gives the same.
+    Without a zone they stay as they are."""
+    if zone is None:
+        return _col(ts)
     return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(_col(ts)), zone))

@@ -67,6 +67,10 @@ def graph_nodes(spark, tables_dir, limit=100):
     return summ.graph_nodes(_t(spark, tables_dir), limit)
 
 
+def local_activity_calendar(spark, tables_dir, start_date="2025-03-10", end_date="2025-05-04", zone="Europe/Berlin"):
+    return summ.local_activity_calendar(_t(spark, tables_dir), start_date, end_date, zone)
+
+
 def hourly_activity(spark, tables_dir):
     return summ.hourly_activity(_t(spark, tables_dir))
 

@@ -13,28 +13,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ordering import transfer_order
-from ledgerlens.functions.time import day_start_ms, to_date, utc_date, utc_hour
+from ledgerlens.functions.time import day_start_ms, local_millis, to_date, utc_date, utc_hour
 from ledgerlens.schema import TRANSFER_COLUMNS, require_columns
 
 DateLike = dt.date | str | None
 
 
-def with_date(transfers: DataFrame) -> DataFrame:
-    """Add ``date``, the UTC calendar date of ``timestamp`` (NULL stays NULL)."""
+def with_date(transfers: DataFrame, time_zone: str | None = None) -> DataFrame:
+    """Add ``date``, the calendar date of ``timestamp`` in UTC or ``time_zone`` (NULL stays NULL)."""
     require_columns(transfers, ["timestamp"], "transfer log")
-    return transfers.withColumn("date", utc_date("timestamp"))
+    return transfers.withColumn("date", utc_date(local_millis("timestamp", time_zone)))
 
 
-def transfer_time_columns(transfers: DataFrame) -> DataFrame:
-    """Add UTC ``date`` and ``hour`` (0-23) derived from epoch-ms ``timestamp``."""
+def transfer_time_columns(transfers: DataFrame, time_zone: str | None = None) -> DataFrame:
+    """Add ``date`` and ``hour`` (0-23) of epoch-ms ``timestamp`` in UTC or ``time_zone``."""
     require_columns(transfers, ["timestamp"], "transfer log")
-    return transfers.select(
-        "*", utc_date("timestamp").alias("date"), utc_hour("timestamp").alias("hour")
-    )
+    local = local_millis("timestamp", time_zone)
+    return transfers.select("*", utc_date(local).alias("date"), utc_hour(local).alias("hour"))
 
 
-def date_range_condition(start: DateLike = None, end: DateLike = None) -> Column | None:
-    """Predicate on ``timestamp`` keeping UTC dates in ``[start, end]``.
+def date_range_condition(start: DateLike = None, end: DateLike = None, time_zone: str | None = None) -> Column | None:
+    """Predicate on ``timestamp`` keeping dates in ``[start, end]``, in UTC or ``time_zone``.
 
     Either bound may be absent; ``None`` means no bound at all. A NULL
     timestamp fails any bound. An inverted range is the constant false.
@@ -46,16 +45,18 @@ def date_range_condition(start: DateLike = None, end: DateLike = None) -> Column
         return F.lit(False)
     cond = None
     if start_d is not None:
-        cond = F.col("timestamp") >= F.lit(day_start_ms(start_d))
+        cond = F.col("timestamp") >= F.lit(day_start_ms(start_d, time_zone))
     if end_d is not None:
-        upper = F.col("timestamp") < F.lit(day_start_ms(end_d + dt.timedelta(days=1)))
+        upper = F.col("timestamp") < F.lit(day_start_ms(end_d + dt.timedelta(days=1), time_zone))
         cond = upper if cond is None else cond & upper
     return cond
 
 
-def filter_date_range(transfers: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
-    """Transfers whose UTC date lies in the inclusive range; no bound keeps all."""
-    cond = date_range_condition(start, end)
+def filter_date_range(
+    transfers: DataFrame, start: DateLike = None, end: DateLike = None, time_zone: str | None = None
+) -> DataFrame:
+    """Transfers whose date (UTC, or local to ``time_zone``) lies in the inclusive range; no bound keeps all."""
+    cond = date_range_condition(start, end, time_zone)
     return transfers if cond is None else transfers.where(cond)
 
 
@@ -73,10 +74,14 @@ def filter_chain(transfers: DataFrame, chain: str | None = None) -> DataFrame:
 
 
 def search_transfers(
-    transfers: DataFrame, start: DateLike = None, end: DateLike = None, chain: str | None = None
+    transfers: DataFrame,
+    start: DateLike = None,
+    end: DateLike = None,
+    chain: str | None = None,
+    time_zone: str | None = None,
 ) -> DataFrame:
     """Date range and chain together, uncapped, as the search route answers."""
-    return filter_chain(filter_date_range(transfers, start, end), chain)
+    return filter_chain(filter_date_range(transfers, start, end, time_zone), chain)
 
 
 def limit_transfers(transfers: DataFrame, n: int | None = None) -> DataFrame:

@@ -8,11 +8,13 @@ aggregate, so a busy key is combined map-side before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.time import utc_date, utc_hour, week_start
-from ledgerlens.operators.filters import external_condition
+from ledgerlens.functions.time import MS_PER_HOUR, day_start_ms, local_millis, to_date, utc_date, utc_hour, week_start
+from ledgerlens.operators.filters import DateLike, external_condition, filter_date_range
 from ledgerlens.operators.ranking import ranked_top
 
 
@@ -31,8 +33,8 @@ def graph_nodes(transfers: DataFrame, limit: int = 100) -> DataFrame:
     return sender_stats(transfers).limit(max(int(limit), 0))
 
 
-def hourly_activity(transfers: DataFrame, unit: str = "ms") -> DataFrame:
-    """Transactions per UTC hour of day; the NULL hour is a row of its own.
+def hourly_activity(transfers: DataFrame, unit: str = "ms", time_zone: str | None = None) -> DataFrame:
+    """Transactions per hour of day, in UTC or ``time_zone``; the NULL hour is a row of its own.
 
     ``unit`` is the timestamp's resolution: ``"ms"`` (the log's own) or
     ``"s"`` for epoch seconds.
@@ -41,12 +43,40 @@ def hourly_activity(transfers: DataFrame, unit: str = "ms") -> DataFrame:
         raise ValueError("unit is 'ms' or 's'")
     ts = F.col("timestamp") if unit == "ms" else F.col("timestamp") * F.lit(1000)
     return (
-        transfers.groupBy(utc_hour(ts).alias("hour"))
+        transfers.groupBy(utc_hour(local_millis(ts, time_zone)).alias("hour"))
         .agg(F.count("txhash").alias("tx_count"))
         .orderBy(F.col("hour").asc_nulls_last())
     )
 
 
+def local_activity_calendar(transfers: DataFrame, start: DateLike, end: DateLike, time_zone: str) -> DataFrame:
+    """How busy each hour of the week is in a zone: weekday (1 Monday), hour, occurrences, tx_count, mean_tx_count.
+
+    All 168 hours are there. ``occurrences`` counts how often the local dates from
+    ``start`` to ``end`` held the hour: one that clocks skip is missing once, one that
+    they repeat counts twice.
+    """
+    spark = transfers.sparkSession
+
+    def hour_of_week(ts) -> list:
+        local = local_millis(ts, time_zone)
+        return [(F.weekday(utc_date(local)) + 1).alias("weekday"), utc_hour(local).alias("hour")]
+
+    begin, stop = day_start_ms(to_date(start), time_zone), day_start_ms(to_date(end) + dt.timedelta(days=1), time_zone)
+    hours = spark.range(begin, max(begin, stop), MS_PER_HOUR).groupBy(*hour_of_week("id")).agg(F.count("*").alias("occurrences"))
+    sent = filter_date_range(transfers, start, end, time_zone).groupBy(*hour_of_week("timestamp")).agg(F.count("txhash").alias("tx_count"))
+    week = spark.range(7 * 24).select((F.floor(F.col("id") / 24) + 1).cast("int").alias("weekday"), (F.col("id") % 24).cast("int").alias("hour"))
+    counts = week.join(hours, ["weekday", "hour"], "left").join(sent, ["weekday", "hour"], "left")
+    occurrences, tx_count = F.coalesce("occurrences", F.lit(0)).cast("int"), F.coalesce("tx_count", F.lit(0))
+    return counts.select(
+        "weekday",
+        "hour",
+        occurrences.alias("occurrences"),
+        tx_count.alias("tx_count"),
+        F.when(occurrences > 0, tx_count / occurrences).alias("mean_tx_count"),
+    )
+
+
 def _top_by_count(transfers: DataFrame, key: str, n: int) -> DataFrame:
     grouped = transfers.groupBy(key).agg(
         F.count("txhash").alias("tx_count"), F.sum("amount").alias("total_value")
