@@ -24,7 +24,7 @@ LETTERS = regex.compile(r"\p{L}+")
 # The least probability of a piece, the same in every language, so that pieces none has learned tell nothing.
 SMALLEST = 1e-8
 # Words that are scored together hold about this many letters, counting all as long as the longest.
-LETTERS_AT_ONCE = 1_000_000
+LETTERS_AT_ONCE = 200_000
 LETTER_BITS = 21
 REMEMBERED = 300_000
 
