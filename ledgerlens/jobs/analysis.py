@@ -140,6 +140,10 @@ def score_bot_separation(spark, tables_dir):
     return wallets.score_bot_separation(scored, _resolved(spark, tables_dir))
 
 
+def ranking_weight_sensitivity(spark, tables_dir):
+    return sc.ranking_weight_sensitivity(sc.scored_addresses(feat.address_features(_t(spark, tables_dir))))
+
+
 def localized_ranking_report(spark, tables_dir, start_date="2025-03-24", end_date="2025-04-06", zone="Europe/Berlin"):
     """The report for German readers: local dates and hours, German tier names.
 

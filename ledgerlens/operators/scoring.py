@@ -260,3 +260,17 @@ SELECT chain, rank, address, final_score, tier FROM (
   FROM ({SCORED_ADDRESSES_SQL})
 ) WHERE rank <= 5
 """
+
+
+def ranking_weight_sensitivity(scored: DataFrame, step: int = 10, top_n: int = 10) -> DataFrame:
+    """Which addresses reach the top under which weights: address, weightings, best_rank.
+
+    Tries every split of 100 over the three part scores in steps of ``step``.
+    ``weightings`` counts those under which the address is among the first ``top_n``.
+    """
+    splits = [(a, b, 100 - a - b) for a in range(0, 101, step) for b in range(0, 101 - a, step)]
+    weights = F.array(*[F.struct(*[F.lit(float(w)).alias(n) for w, n in zip(split, ("batch", "count", "amount"))]) for split in splits])
+    tried = scored.select("address", "batch_quant_score", "tx_count_score", "tx_amount_score", F.explode(weights).alias("w"))
+    tried = tried.select("address", "w", final_score_expr(F.col("w.batch"), F.col("w.count"), F.col("w.amount")).alias("final_score"))
+    top = ranked_top(tried, score_order(), top_n, ["w"])
+    return top.groupBy("address").agg(F.count("*").cast("int").alias("weightings"), F.min("rank").alias("best_rank"))
