@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.time import day_start_ms, to_date
 from ledgerlens.operators import features as feat
-from ledgerlens.operators import breaks, circles, drains, forecast, graph, labels, learning, quality, report, similarity, sketches, wallets
+from ledgerlens.operators import breaks, circles, communities, drains, forecast, graph, labels, learning, quality, report, similarity, sketches, wallets
 from ledgerlens.operators import scoring as sc
 from ledgerlens.plans import batch_requests as br
 from ledgerlens.plans import ingest, merge, periods, repair, requests
@@ -41,6 +41,10 @@ def network_core(spark, tables_dir):
     return graph.network_core(_t(spark, tables_dir))
 
 
+def wallet_communities(spark, tables_dir):
+    return communities.wallet_communities(_t(spark, tables_dir))
+
+
 def two_hop_neighbourhood(spark, tables_dir, source=BUSIEST_WALLET):
     return graph.two_hop_neighbourhood(_t(spark, tables_dir), source)
 

@@ -56,6 +56,12 @@ def stream_windowed_volume_watermarked(spark, tables_dir, lateness="2 hours"):
     return sj.windowed_volume_now(spark, root)
 
 
+def stream_wallet_sessions(spark, tables_dir):
+    root = work_dir(spark, "streams", "wallet_sessions", source_key(tables_dir))
+    sj.run_wallet_sessions(_transfers(spark, tables_dir), root)
+    return sj.wallet_sessions_now(spark, root)
+
+
 def stream_unusual_activity_alerts(spark, tables_dir):
     root = work_dir(spark, "streams", "activity_alerts", source_key(tables_dir))
     alerts.run_activity_alerts(_transfers(spark, tables_dir), root)

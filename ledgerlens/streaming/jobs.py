@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -162,6 +162,48 @@ def latest_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.where(F.col("batch_id") == last).drop("batch_id")
 
 
+# Sending sessions -----------------------------------------------------------
+
+# Payments of one sender at most this far apart belong to one session.
+SESSION_GAP_MS = 1_800_000
+
+
+def run_wallet_sessions(stream: DataFrame, root: str):
+    """State per (sender, slot, receiver), where a slot is as long as the gap that ends a session.
+
+    Two payments in one slot lie closer than the gap, so a slot never spans two sessions.
+    Sessions are put together from slots when they are read: a row that comes days late
+    changes its own slot only, yet may extend a session or join two.
+    """
+    slot = F.col("timestamp") - F.pmod("timestamp", F.lit(SESSION_GAP_MS))
+    sent = stream.where(F.col("fromAddress").isNotNull() & F.col("timestamp").isNotNull())
+    agg = sent.groupBy(F.col("fromAddress").alias("address"), slot.alias("slot"), F.col("toAddress").alias("receiver")).agg(
+        F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"), F.count("txhash").alias("transfers")
+    )
+    return _run_update(agg, root, "wallet_sessions")
+
+
+def wallet_sessions_now(spark: SparkSession, root: str) -> DataFrame:
+    """One row per sender and session: its bounds, transfers and distinct receivers.
+
+    A sender's slots are ordered in one window; there are at most 48 a day, however
+    busy the sender is.
+    """
+    state = current_rows(spark, posixpath.join(root, "state"), ["address", "slot", "receiver"])
+    slots = state.groupBy("address", "slot").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    in_time = Window.partitionBy("address").orderBy("slot")
+    goes_on = F.col("first_at") - F.lag("last_at").over(in_time) <= SESSION_GAP_MS
+    opened = slots.withColumn("opened_at", F.when(F.coalesce(goes_on, F.lit(False)), None).otherwise(F.col("first_at")))
+    started = opened.select("address", "slot", F.last("opened_at", ignorenulls=True).over(in_time).alias("started_at"))
+    # Grouped by receiver first, so a session with many receivers is counted by many tasks.
+    per_receiver = state.join(started, ["address", "slot"]).groupBy("address", "started_at", "receiver").agg(
+        F.max("last_at").alias("last_at"), F.sum("transfers").alias("transfers")
+    )
+    return per_receiver.groupBy("address", "started_at").agg(
+        F.max("last_at").alias("ended_at"), F.sum("transfers").alias("transfers"), F.count("receiver").alias("receivers")
+    )
+
+
 # Watermarked hourly windows -------------------------------------------------
 
 def run_windowed_volume(stream: DataFrame, root: str, lateness: str = "2 hours", window: str = "1 hour"):

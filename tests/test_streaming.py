@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from importlib import resources
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from ledgerlens.schema import TRANSFER_SCHEMA
 from ledgerlens.sources import csv_lines
 from ledgerlens.sources.tables import read_table, read_transfers
 from ledgerlens.streaming import jobs as sj
+from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
 
@@ -143,3 +145,17 @@ def test_lines_wait_for_their_header(spark, small_dir):
     assert_same_rows(sj.ingested_rows(spark, root), csv_lines.transfer_csv_rows(lines).toPandas())
     bad = spark.read.parquet(os.path.join(root, csv_lines.QUARANTINED))
     assert bad.count() == csv_lines.quarantined_lines(csv_lines.classify_lines(lines)).count()
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_sessions_grow_and_join_as_rows_arrive_late(spark, small_dir, odd_dir, which):
+    """The last half of the table arrives first, over a restart; sessions equal those of the whole table."""
+    tables = small_dir if which == "small" else odd_dir
+    folder, chunks = _drop_folder(pq.read_table(os.path.join(tables, "transfers.parquet")), 4)
+    root = tempfile.mkdtemp(prefix="sessions-", dir="/tmp")
+    for part in ((3, 1), (0, 2)):
+        for i in part:
+            _deliver(folder, chunks[i], i)
+        sj.run_wallet_sessions(sj.transfer_stream(spark, folder, max_files_per_trigger=1), root)
+    sql = resources.files("ledgerlens.streaming").joinpath("wallet_sessions.sql").read_text()
+    assert_same_rows(sj.wallet_sessions_now(spark, root), duck(tables).sql(sql).df())
