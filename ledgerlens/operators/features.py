@@ -258,97 +258,6 @@ def zero_filled(folded: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return folded.select(*keys, "address", *[filled(c) for c in FEATURE_COLUMNS])
 
 
-# Features over many date ranges at once --------------------------------------
-
-# Stands for a missing date when ordering a pair's active dates.
-_BEFORE_ALL = "0001-01-01"
-
-
-def dated_grain(transfers: DataFrame) -> DataFrame:
-    """The dated leg grain, with flow legs grouped by their previous active day.
-
-    For every (address, direction, counterparty) the previous active date is
-    taken with one ``lag`` window (a missing date sorts first; NULL when there
-    is none). Flow legs are then summed per (address, direction, date,
-    ``prev_date``): ``cps`` counts the counterparties in the group, so a range
-    counts a counterparty once, on its first active day inside the range,
-    without regrouping per range. There are at most as many groups per
-    address-day as there are days, however many counterparties a busy wallet
-    has. One sent group per (address, date) carries ``day_first = 1``, so
-    active days come from the flow rows and the day legs are not needed.
-    Hour legs keep their grain.
-    """
-    grain = leg_grain(transfer_legs(transfers, dated=True))
-    kind = F.col("kind")
-    flows = grain.where(kind.isin(SENT, RECEIVED))
-    key = Window.partitionBy("address", "kind", "cp").orderBy(F.col("date").asc_nulls_first())
-    day = F.coalesce(F.col("date"), F.lit(_BEFORE_ALL).cast("date"))
-    flows = (
-        flows.withColumn("prev_date", F.lag(day).over(key))
-        .groupBy("address", "kind", "date", "prev_date")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("amt").alias("amt"),
-            F.sum("ext_n").alias("ext_n"),
-            F.sum("ext_amt").alias("ext_amt"),
-            F.count("cp").alias("cps"),
-        )
-    )
-    per_day = Window.partitionBy("address", "kind", "date").orderBy(F.col("prev_date").asc_nulls_first())
-    first = (kind == SENT) & F.col("date").isNotNull() & (F.row_number().over(per_day) == 1)
-    flows = flows.withColumn("day_first", first.cast("int"))
-    hours = grain.where(kind == HOUR).select("address", "kind", "hour", "date", "rows")
-    return flows.unionByName(hours, allowMissingColumns=True)
-
-
-def features_per_range(matched: DataFrame) -> DataFrame:
-    """Features per (``range_key``, address) from dated grain rows matched to ranges.
-
-    ``matched`` is ``dated_grain`` joined to the days of each range, carrying
-    ``range_key`` and ``range_start`` (NULL when the range is open at the
-    start). Sums add up over days; a counterparty counts on the row whose
-    previous active day lies before the range (``cps`` of such groups); an
-    active day is a sent group marked ``day_first``; the
-    hour histogram is summed per range before the entropy is taken.
-    """
-    kind = F.col("kind")
-    first_in_range = F.col("prev_date").isNull() | (
-        F.col("range_start").isNotNull() & (F.col("prev_date") < F.col("range_start"))
-    )
-
-    def on(k: int, value: str) -> Column:
-        return F.when(kind == k, F.col(value))
-
-    def new_cp(k: int) -> Column:
-        return F.coalesce(F.sum(F.when((kind == k) & first_in_range, F.col("cps"))), F.lit(0))
-
-    keys = ["range_key", "address"]
-    flows = matched.where(kind != HOUR).groupBy(*keys).agg(
-        F.sum(on(SENT, "n")).alias("sent_tx_count"),
-        F.sum(on(SENT, "amt")).alias("total_sent"),
-        F.sum(on(RECEIVED, "n")).alias("recv_tx_count"),
-        F.sum(on(RECEIVED, "amt")).alias("total_received"),
-        F.coalesce(F.sum(F.when(kind == SENT, F.col("day_first"))), F.lit(0)).alias("active_days_count"),
-        new_cp(SENT).alias("counterparty_count_sent"),
-        new_cp(RECEIVED).alias("counterparty_count_recv"),
-        F.sum(on(SENT, "ext_n")).alias("external_sent_tx_count"),
-        F.sum(on(SENT, "ext_amt")).alias("external_sent_tx_amount"),
-        F.sum(on(RECEIVED, "ext_n")).alias("external_recv_tx_count"),
-        F.sum(on(RECEIVED, "ext_amt")).alias("external_recv_tx_amount"),
-    )
-    hours = (
-        matched.where(kind == HOUR)
-        .groupBy(*keys, "hour")
-        .agg(F.sum("rows").alias("c"))
-        .groupBy(*keys)
-        .agg(*entropy_aggregates(F.col("c")))
-        .select(*keys, entropy_of().alias("hour_entropy"))
-    )
-    joined = flows.join(hours, (flows["range_key"] == hours["range_key"]) & flows["address"].eqNullSafe(hours["address"]), "left")
-    folded = joined.select(flows["range_key"], flows["address"], *[c for c in FEATURE_COLUMNS if c != "hour_entropy"], "hour_entropy")
-    return zero_filled(folded, ["range_key"])
-
-
 _NEEDED = ["txhash", "fromAddress", "toAddress", "amount", "timestamp", "fromChain", "toChain"]
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import filters as flt
 from ledgerlens.operators import report as rep
 from ledgerlens.operators import summaries as summ
+from ledgerlens.operators.features import address_features
+from ledgerlens.operators.range_features import features_per_range
 from ledgerlens.plans import batch_requests as br
 from ledgerlens.plans.requests import parse_requests
 from ledgerlens.sources.tables import read_table, read_transfers
@@ -36,6 +38,21 @@ def test_rankings_match_single_reports(spark, tables):
             assert got["final_score"].tolist() == pytest.approx(single.sort_values("rank")["final_score"].tolist(), rel=1e-9)
 
 
+def test_features_per_range_match_each_slice(spark, odd_dir):
+    """Ranges open at either end, inverted or empty; one made-up transfer is dated 1970."""
+    transfers = read_transfers(spark, odd_dir)
+    transfers = transfers.unionByName(transfers.limit(1).withColumn("timestamp", F.lit(5).cast("bigint")))
+    days = [None, "1970-01-01", "2025-03-10", "2025-04-01", "2025-04-02", "2031-01-01"]
+    pairs = [(6 * i + j, a, b) for i, a in enumerate(days) for j, b in enumerate(days)]
+    ranges = spark.createDataFrame(pairs, "range_key long, a string, b string")
+    ranges = ranges.select("range_key", F.to_date("a").alias("start_date"), F.to_date("b").alias("end_date"))
+    got = features_per_range(transfers, ranges).cache()
+    for key, start, end in pairs:
+        if key % 5 == 0 or start is None:
+            one = address_features(flt.filter_date_range(transfers, start, end))
+            assert_same_rows(got.where(F.col("range_key") == key).drop("range_key"), one.toPandas())
+
+
 def test_searches_match_filters(spark, tables):
     transfers, requests = tables
     batch = br.search_per_request(spark, transfers, requests)
