@@ -193,10 +193,37 @@ def test_quality_counts_and_verdict(spark):
     assert (got[32].n_words, got[33].n_dup_lines, got[33].word_chars) == (0, 1, 3)
 
 
-def brute_anchors(text, k=4, s=2):
-    words = (text or "").encode().split()
-    runs = [tuple(words[i : i + s]) for i in range(len(words) - s + 1)]
-    return words, runs
+def chained_hash(values) -> int:
+    """Signed XXH64 of whole numbers, each seeded with the hash of those before it."""
+    seed = 42
+    for v in values:
+        seed = xxhash.xxh64_intdigest((v % 2**64).to_bytes(8, "little"), seed)
+    return seed - 2**64 if seed >= 2**63 else seed
+
+
+def brute_anchors(text, k, s):
+    """Every anchor with its place, straight from the definition of closed syncmers."""
+    hashes = [xxhash.xxh64_intdigest(w, 42) for w in (text or "").encode().split()]
+    if len(hashes) < k:
+        return [chained_hash(hashes) % 2**32] if hashes else []
+    found = []
+    for i in range(len(hashes) - k + 1):
+        inner = [chained_hash(hashes[j : j + s]) for j in range(i, i + k - s + 1)]
+        if min(inner) in (inner[0], inner[-1]):
+            found.append((i << 32) + chained_hash([inner[0], inner[-1]]) % 2**32)
+    return found
+
+
+@pytest.mark.parametrize("k, s", [(4, 2), (7, 4)])
+def test_fingerprints_match_brute_force(spark, k, s):
+    """Made-up texts of few distinct words, so that hashes tie; with odd and repeated rows."""
+    rng = random.Random(11)
+    texts = [" ".join(rng.choice(("a", "b", "é", "word")) for _ in range(n)) for n in (1, 3, 4, 5, 8, 40, 3000)]
+    texts += [None, "", " \t\n", "a a a a a a a a", "\u00a0 no\u00a0break x y z", texts[5], texts[5]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got = {r.id: r.f for r in docs.select("id", syncmers.fingerprint(F.col("text"), k, s).alias("f")).collect()}
+    assert got == {i: brute_anchors(text, k, s) for i, text in enumerate(texts)}
+    assert docs.limit(0).select(syncmers.fingerprint(F.col("text"), k, s)).isEmpty()
 
 
 def test_syncmers_are_free_of_context(spark):
