@@ -10,6 +10,8 @@ from ledgerlens.operators import report as rep
 from ledgerlens.operators import summaries as summ
 from ledgerlens.operators.features import address_features
 from ledgerlens.operators.range_features import features_per_range
+from ledgerlens.operators.range_leaders import range_leaders
+from ledgerlens.operators.scoring import normalized_features, with_final_score, with_part_scores
 from ledgerlens.plans import batch_requests as br
 from ledgerlens.plans.requests import parse_requests
 from ledgerlens.sources.tables import read_table, read_transfers
@@ -53,6 +55,27 @@ def test_features_per_range_match_each_slice(spark, odd_dir):
             assert_same_rows(got.where(F.col("range_key") == key).drop("range_key"), one.toPandas())
 
 
+def test_few_addresses_per_range_leave_their_task(spark, tables):
+    """Weights of any sign find their first three among them, ties included."""
+    transfers, _ = tables
+    days = [(1, None, None), (2, "2025-03-10", "2025-03-20"), (3, "2025-04-01", None), (4, "2025-05-02", "2025-03-02")]
+    weights = [(50.0, 50.0, 50.0), (0.0, 0.0, 0.0), (-20.0, 0.0, 5.0), (100.0, 0.0, 0.0)]
+    params = spark.createDataFrame([(*d, *w) for d in days for w in weights], "range_key long, a string, b string, wb double, wc double, wa double")
+    params = params.select("range_key", F.to_date("a").alias("start_date"), F.to_date("b").alias("end_date"), "wb", "wc", "wa")
+    everyone = features_per_range(transfers, params.select("range_key", "start_date", "end_date").distinct()).cache()
+    found, bounds = range_leaders(transfers, params, ["wb", "wc", "wa"], 3)
+    assert found.count() < everyone.count() / 4
+
+    def top(features, bounds):
+        parts = with_part_scores(normalized_features(features, ["range_key"], bounds)).join(params, "range_key")
+        scored = with_final_score(parts, *[F.col(w) for w in ("wb", "wc", "wa")])
+        return br.ranked_top(scored, br.score_order(), 3, ["range_key", "wb", "wc", "wa"]).select("range_key", "wb", "wc", "wa", "rank", "address")
+
+    expected = top(everyone, None).toPandas()
+    assert len(expected) == 36
+    assert_same_rows(top(found, bounds), expected)
+
+
 def test_searches_match_filters(spark, tables):
     transfers, requests = tables
     batch = br.search_per_request(spark, transfers, requests)
