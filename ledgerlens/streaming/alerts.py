@@ -1,9 +1,10 @@
 """Alerts on wallets that depart from their own past, raised while transfers arrive.
 
 State is kept per address and denomination: what it usually pays, what it holds as far
-as the log tells, and the highest holding. A timer forgets wallets that stay silent, so
-state follows the active ones. A task works through one wallet's rows of a micro-batch
-in small frames, so a busy wallet needs no more memory than others.
+as the log tells, and the highest holding. Wallets that stay silent are forgotten, so
+state follows the active ones. It is a table written with every micro-batch: a task reads
+many wallets in order, each with its state first, in frames of bounded size. Nothing is
+called once per wallet, as there are far more wallets than rows of a usual one.
 """
 
 from __future__ import annotations
@@ -16,11 +17,10 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.functions.time import MS_PER_DAY
-from ledgerlens.storage import exists
-from ledgerlens.streaming.changelog import changelog_writer, run_available
+from ledgerlens.storage import exists, remove_own_output
+from ledgerlens.streaming.changelog import batch_path, changelog_writer, run_available
 
 # Payments a wallet must have made before its behaviour counts as known.
 KNOWN_AFTER = 10
@@ -74,22 +74,46 @@ class Wallet(NamedTuple):
         return wallet, None if alerted else reason
 
 
-def _watch(key: tuple[str, str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    wallet = Wallet(*state.get) if state.exists else Wallet()
+# Rows of a task: a wallet's state (``known``), then its transfers in order.
+ROWS = ["address", "denom", "known", "timestamp", "amount", "txhash", *Wallet._fields]
+WATCHED = f"{ALERTS}, {STATE}"
+
+
+def _watch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Alerts, and each wallet's new state as a row without a reason."""
+    columns = [c.split()[0] for c in WATCHED.split(", ")]
+    key, wallet = None, Wallet()
     for frame in frames:
         found = []
-        for row in frame.sort_values(["timestamp", "amount", "txhash"]).itertuples():
+        for address, denom, known, at, amount, txhash, *state in zip(*(frame[c].tolist() for c in ROWS)):
+            if (address, denom) != key:
+                if key is not None:
+                    found.append((*key, 0, None, None, 0.0, 0.0, *wallet))
+                key, wallet = (address, denom), Wallet()
+            if known:
+                wallet = Wallet(*state)
+                continue
             usual = 10**wallet.mean
-            wallet, reason = wallet.after(row.timestamp, row.amount)
+            wallet, reason = wallet.after(at, amount)
             if reason:
-                found.append((*key, row.timestamp, row.txhash, reason, -row.amount, usual))
-        if found:
-            yield pd.DataFrame(found, columns=[c.split()[0] for c in ALERTS.split(", ")])
-    state.update(tuple(wallet))
-    state.setTimeoutTimestamp(max(wallet.last_at + FORGOTTEN_MS, state.getCurrentWatermarkMs() + 1))
+                found.append((*key, at, txhash, reason, -amount, usual, *Wallet()))
+        yield pd.DataFrame(found, columns=columns)
+    if key is not None:
+        yield pd.DataFrame([(*key, 0, None, None, 0.0, 0.0, *wallet)], columns=columns)
+
+
+def _watch_batch(moves: DataFrame, before: DataFrame, lateness: str) -> DataFrame:
+    """``WATCHED`` rows of a batch of moves, given the wallets before it."""
+    latest = before.agg(F.max("last_at")).first()[0]
+    if latest is not None:
+        since = F.timestamp_millis(F.lit(latest)) - F.expr(f"interval {lateness}")
+        moves = moves.where(F.timestamp_millis("timestamp") > since)
+        before = before.where(F.timestamp_millis(F.col("last_at") + FORGOTTEN_MS) > since)
+    unknown = [F.lit(v).cast(c.split()[1]).alias(c.split()[0]) for c, v in zip(STATE.split(", "), Wallet())]
+    moves = moves.select("address", "denom", F.lit(False).alias("known"), "timestamp", "amount", "txhash", *unknown)
+    states = before.select("address", "denom", F.lit(True).alias("known"), "timestamp", "amount", "txhash", *Wallet._fields)
+    order = ("address", "denom", F.desc("known"), "timestamp", "amount", F.asc_nulls_last("txhash"))
+    return moves.unionByName(states).repartition("address", "denom").sortWithinPartitions(*order).mapInPandas(_watch, WATCHED)
 
 
 def run_activity_alerts(stream: DataFrame, root: str, lateness: str = "7 days"):
@@ -106,20 +130,25 @@ def run_activity_alerts(stream: DataFrame, root: str, lateness: str = "7 days"):
         F.struct(F.col("fromAddress").alias("address"), (-F.col("amount")).alias("amount")),
         F.struct(F.col("toAddress").alias("address"), F.col("amount").alias("amount")),
     )
-    moves = usable.select(
-        F.timestamp_millis("timestamp").alias("event_time"), "timestamp", "denom", "txhash", F.explode(legs).alias("leg")
-    )
-    watched = (
-        moves.select("event_time", "timestamp", "denom", "txhash", "leg.*")
-        .where("address is not null")
-        .withWatermark("event_time", lateness)
-        .groupBy("address", "denom")
-        .applyInPandasWithState(_watch, ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
+    moves = usable.select("timestamp", "denom", "txhash", F.explode(legs).alias("leg"))
+    moves = moves.select("timestamp", "denom", "txhash", "leg.*").where("address is not null")
+    wallets, own = posixpath.join(root, "wallets"), []
+    write_alerts = changelog_writer(posixpath.join(root, "alerts"))
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        spark, path = batch.sparkSession, batch_path(wallets, batch_id)
+        known = spark.read.schema(WATCHED)
+        before = known.parquet(batch_path(wallets, batch_id - 1)) if batch_id else spark.createDataFrame([], WATCHED)
+        _watch_batch(batch, before.where("reason is null"), lateness).write.mode("overwrite").parquet(path)
+        write_alerts(known.parquet(path).where("reason is not null").select(*[c.split()[0] for c in ALERTS.split(", ")]), batch_id)
+        # A batch may be repeated after a stop, so the state before it stays.
+        own.append(path)
+        if len(own) > 2:
+            remove_own_output(spark, own.pop(0))
+
     query = (
-        watched.writeStream.outputMode("append")
-        .foreachBatch(changelog_writer(posixpath.join(root, "alerts")))
-        .option("checkpointLocation", posixpath.join(root, "checkpoint"))
+        moves.writeStream.foreachBatch(watch)
+        .option("checkpointLocation", posixpath.join(root, "progress"))
         .trigger(availableNow=True)
         .start()
     )

@@ -6,6 +6,8 @@ import os
 import random
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ledgerlens.functions.time import MS_PER_DAY
 from ledgerlens.schema import TRANSFER_SCHEMA
 from ledgerlens.streaming import alerts
@@ -52,6 +54,21 @@ def test_drained_wallets_raise_one_alert_each(spark):
     assert found == sorted(expected)
 
 
+def test_a_task_reads_many_wallets_in_one_frame(spark):
+    """Wallets' states come back one row each, and a later batch goes on from them. All rows are made up."""
+    moves = spark.range(3000).selectExpr(
+        "concat('w', id % 1000) as address", "'u' as denom", f"{START} + id as timestamp", "-10.0D as amount", "'h' as txhash"
+    )
+    nothing = spark.createDataFrame([], alerts.WATCHED)
+    first = alerts._watch_batch(moves, nothing, "7 days").cache()
+    assert first.count() == 1000 and {r.payments for r in first.collect()} == {3}
+    late = moves.withColumn("timestamp", F.lit(START - 8 * MS_PER_DAY))
+    again = alerts._watch_batch(moves.unionByName(late), first, "7 days")
+    assert [tuple(r) for r in again.groupBy("payments").count().collect()] == [(6, 1000)]
+    much_later = alerts._watch_batch(moves.withColumn("timestamp", F.lit(START + 90 * MS_PER_DAY)).limit(1), first, "7 days")
+    assert much_later.count() == 1000
+
+
 def test_wallet_rests_before_the_next_alert():
     wallet = alerts.Wallet()
     for i in range(20):
