@@ -64,6 +64,24 @@ def test_replay_agrees_with_batched_answers(spark, small_dir):
     assert ranking_transfers.groupby("request_id").size().max() <= 100
 
 
+def test_replay_does_not_shuffle_search_answers(spark, small_dir):
+    """Searches that find nothing keep their row; the answers' texts go from the match to the result."""
+    t = read_transfers(spark, small_dir)
+    rows = [(1, "/graph/transactions"), (2, "/graph/transactions?start_date=1999-01-01&end_date=1999-01-02"), (3, "/graph/filter?chain=nowhere")]
+    requests = spark.createDataFrame([(i, "GET", path, None) for i, path in rows], "request_id long, method string, path string, body string")
+    replay = br.report_request_replay(spark, t, requests)
+    answers = replay.toPandas()
+    assert answers.request_id.value_counts().to_dict() == {1: t.count(), 2: 1, 3: 1}
+    empty = answers[answers.request_id > 1]
+    assert set(empty.status) == {"ok"} and empty.part.isna().all() and empty.payload.isna().all()
+    found = br.search_per_request(spark, t, requests).drop("request_id").withColumn("date", F.col("date").cast("string"))
+    texts = found.select(F.to_json(F.struct("*")).alias("payload")).toPandas()
+    assert sorted(answers[answers.request_id == 1].payload) == sorted(texts.payload)
+    plan = replay._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert any("leftHint=(strategy=broadcast)" in line or "rightHint=(strategy=broadcast)" in line for line in joins)
+
+
 def test_bot_classifier_on_held_out_addresses(spark, sf_dir):
     t = read_transfers(spark, sf_dir)
     resolved = labels.label_resolution(read_table(spark, sf_dir, "address_labels"))
