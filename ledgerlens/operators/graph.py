@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerlens.operators.ranking import global_order
 from ledgerlens.storage import Scratch, ensure_checkpoint_dir
 
 # Above this many first-hop addresses the frontier is shuffled, not broadcast.
@@ -38,70 +39,65 @@ def weighted_edges(transfers: DataFrame) -> DataFrame:
     )
 
 
+def dealt(links: DataFrame, key: str) -> DataFrame:
+    """``links`` held by the executors in partitions by ``key``.
+
+    A join on ``key`` then moves only its other side, however many rounds repeat it.
+    The caller releases them with ``unpersist``.
+    """
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return links.repartition(parts, key).persist()
+
+
 def address_pagerank(
     transfers: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-9,
     max_iter: int = 300,
-    check_every: int = 10,
 ) -> DataFrame:
     """PageRank weighted by transfer counts, with dangling mass spread evenly.
 
     Power iteration on ``PR = (1-d)/N + d * (sum_u PR(u) w(u,v)/W(u) + D/N)``
     where ``D`` is the rank held by vertices without out-edges. Stops when the
     largest change of a rank, relative to the rank, is below ``tol``; the
-    error is then below ``tol * d / (1 - d)`` relative.
+    error is then below ``tol * d / (1 - d)`` relative. Addresses are numbered
+    first, so a round moves two numbers per edge and not the text.
     """
-    ensure_checkpoint_dir(transfers.sparkSession)
-    verts = vertices(transfers).checkpoint()
-    n = verts.count()
+    scratch = Scratch(transfers.sparkSession, "address-pagerank")
+    numbered = scratch.write(global_order(vertices(transfers), [F.col("address")], "node"))
+    n = numbered.count()
     if n == 0:
-        return verts.select("address", F.lit(0.0).alias("pagerank")).limit(0)
-    edges = weighted_edges(transfers)
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    # Transition probabilities, partitioned by source for the repeated join.
-    trans = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
-        .repartition("src")
-        .checkpoint()
+        return numbered.select("address", F.lit(0.0).alias("pagerank"))
+    edges = scratch.write(
+        weighted_edges(transfers)
+        .join(numbered.select(F.col("address").alias("src"), F.col("node").alias("from")), "src")
+        .join(numbered.select(F.col("address").alias("dst"), F.col("node").alias("to")), "dst")
+        .select("from", "to", "w")
     )
-    has_out = out_w.select(F.col("src").alias("address"), F.lit(True).alias("has_out"))
-    ranks = (
-        verts.join(has_out, "address", "left")
-        .select("address", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("pr"))
-        .checkpoint()
+    out_w = scratch.write(edges.groupBy(F.col("from").alias("node")).agg(F.sum("w").alias("out_weight")))
+    edges = dealt(edges, "from")
+    # Nodes without an out_weight send nothing.
+    ranks = scratch.write(
+        numbered.join(out_w, "node", "left").select("node", "out_weight", F.lit(1.0 / n).alias("old"), F.lit(1.0 / n).alias("pr"))
     )
-    base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("pr"), F.lit(0.0)).alias("dmass"))
-        contrib = (
-            trans.join(ranks.select(F.col("address").alias("src"), "pr"), "src")
-            .groupBy(F.col("dst").alias("address"))
-            .agg(F.sum(F.col("pr") * F.col("p")).alias("inflow"))
-        )
-        # The dangling mass is a global aggregate: exactly one row.
-        new = (
-            ranks.join(contrib, "address", "left")
-            .join(F.broadcast(dangling), how="inner")
-            .select(
-                "address",
-                "has_out",
-                F.col("pr").alias("old"),
-                (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dmass") / F.lit(n))).alias("pr"),
-            )
-        )
-        # Each round reads the ranks three times, so the plan would triple per
-        # round; checkpointing every round keeps it one round deep.
-        new = new.checkpoint()
-        ranks = new.drop("old")
-        if i % check_every == 0:
-            delta = new.agg(F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr"))).first()[0]
-            if delta is not None and delta < tol:
-                break
+    dangling = F.coalesce(F.sum(F.when(F.col("out_weight").isNull(), F.col("pr"))), F.lit(0.0))
+    change = F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr"))
+    held = ranks.agg(dangling).first()[0]
+    for _ in range(max_iter):
+        sent = ranks.where("out_weight is not null").select(F.col("node").alias("from"), (F.col("pr") / F.col("out_weight")).alias("share"))
+        # Ranks grow with the log, so they are shuffled to the edges and never pass through the driver.
+        inflow = edges.join(sent.hint("shuffle_hash"), "from").groupBy(F.col("to").alias("node")).agg(F.sum(F.col("share") * F.col("w")).alias("inflow"))
+        pr = (1.0 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0)) + held / n)
+        new = scratch.write(ranks.join(inflow.hint("merge"), "node", "left").select("node", "out_weight", F.col("pr").alias("old"), pr.alias("pr")))
+        scratch.drop(ranks)
+        ranks = new
+        held, changed = ranks.agg(dangling, change).first()
+        if changed < tol:
+            break
     else:
         raise RuntimeError(f"ranks still change after {max_iter} rounds")
-    return ranks.select("address", F.col("pr").alias("pagerank"))
+    edges.unpersist()
+    return numbered.join(ranks, "node").select("address", F.col("pr").alias("pagerank"))
 
 
 def smallest_reachable(links: DataFrame, name: str = "components", max_rounds: int = 100) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from ledgerlens.operators import graph, sketches
 from ledgerlens.sources.tables import read_transfers
+from ledgerlens.storage import Scratch
 
 
 @pytest.fixture(scope="module")
@@ -171,3 +172,18 @@ def test_network_core_equals_a_plain_peel(spark, sf_dir, odd_dir, which):
             left[other].discard(least)
     rows = graph.network_core(log).collect()
     assert sorted(tuple(r) for r in rows) == sorted((a, links[a], core[a]) for a in partners)
+
+
+@pytest.mark.parametrize("algorithm, column", [(graph.address_pagerank, "pr")])
+def test_rounds_send_no_table_through_the_driver(spark, small_dir, monkeypatch, algorithm, column):
+    rounds, write = [], Scratch.write
+
+    def noted(scratch, df):
+        if column in df.columns:
+            rounds.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(scratch, df)
+
+    monkeypatch.setattr(Scratch, "write", noted)
+    algorithm(read_transfers(spark, small_dir))
+    assert len(rounds) > 2
+    assert not any("Broadcast" in plan for plan in rounds[1:])
