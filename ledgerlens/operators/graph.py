@@ -169,36 +169,52 @@ def network_core(transfers: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     Coreness is the greatest k for which the address belongs to a group whose members
     all have k partners inside it. Every address starts with its number of partners and
     falls, round by round, to the greatest h for which h partners stand at h or more;
-    where nothing falls any more, the values are exact. Partners are counted by value
-    first, so a hub's partners never meet in one task.
+    where nothing falls any more, the values are exact. Each address keeps a tally of its
+    partners by value, and only partners that fell report to it, summed before they are
+    sent: a hub's partners never meet in one task, and late rounds move little.
     """
     scratch = Scratch(transfers.sparkSession, "network-core")
-    linked = transfers.where("fromAddress != toAddress").select(
-        F.explode(
-            F.array(
-                F.struct(F.col("fromAddress").alias("address"), F.col("toAddress").alias("partner")),
-                F.struct(F.col("toAddress").alias("address"), F.col("fromAddress").alias("partner")),
-            )
-        ).alias("l")
+    numbered = scratch.write(global_order(vertices(transfers), [F.col("address")], "node"))
+    one_way = (
+        transfers.where("fromAddress != toAddress")
+        .select(F.least("fromAddress", "toAddress").alias("a"), F.greatest("fromAddress", "toAddress").alias("b"))
+        .distinct()
+        .join(numbered.select(F.col("address").alias("a"), F.col("node").alias("low")), "a")
+        .join(numbered.select(F.col("address").alias("b"), F.col("node").alias("high")), "b")
     )
-    links = scratch.write(linked.select("l.*").distinct())
-    degrees = links.groupBy("address").agg(F.count("*").alias("links"))
-    written = values = scratch.write(degrees.select("address", F.col("links").alias("core")))
-    own_first = Window.partitionBy("address").orderBy(F.desc("value"))
+    ends = F.array(F.struct(F.col("low").alias("node"), F.col("high").alias("partner")), F.struct(F.col("high").alias("node"), F.col("low").alias("partner")))
+    links = scratch.write(one_way.select(F.inline(ends)))
+    degrees = scratch.write(links.groupBy("node").agg(F.count("*").alias("links")))
+    # A partner that stands above the node's own number of links counts as much as one at it.
+    links = dealt(links.join(degrees.withColumnRenamed("links", "most").hint("merge"), "node"), "partner")
+    values = degrees.select("node", F.lit(None).cast("long").alias("before"), F.col("links").alias("core"))
+    tally, written = None, []
+    highest_first = Window.partitionBy("node").orderBy(F.desc("value"))
     for _ in range(max_rounds):
-        partners = values.select(F.col("address").alias("partner"), F.col("core").alias("value"))
-        # A partner above the address's own value counts as much as one at it.
-        seen = links.join(partners, "partner").join(values, "address")
-        tally = seen.groupBy("address", "core", F.least("value", "core").alias("value")).agg(F.count("*").alias("n"))
-        reached = tally.withColumn("reached", F.least("value", F.sum("n").over(own_first)))
-        fallen = scratch.write(reached.groupBy("address", F.col("core").alias("before")).agg(F.max("reached").alias("core")))
-        scratch.drop(written)
-        written, values = fallen, fallen.select("address", "core")
-        if fallen.where("core < before").isEmpty():
+        fallen = values.where("before is null or core < before").withColumnRenamed("node", "partner")
+        left = F.struct(F.least("before", "most").alias("value"), F.lit(-1).alias("n"))
+        joined = F.struct(F.least("core", "most").alias("value"), F.lit(1).alias("n"))
+        # Values grow in number with the log, so they are shuffled to the links and never pass through the driver.
+        reports = (
+            links.join(fallen.hint("shuffle_hash"), "partner")
+            .where("before is null or core < most")
+            .select("node", F.inline(F.when(F.col("before").isNull(), F.array(joined)).otherwise(F.array(left, joined))))
+            .groupBy("node", "value")
+            .agg(F.sum("n").alias("n"))
+        )
+        tally = scratch.write((tally.unionByName(reports) if tally else reports).groupBy("node", "value").agg(F.sum("n").alias("n")).where("n != 0"))
+        reached = tally.withColumn("reached", F.least("value", F.sum("n").over(highest_first)))
+        reached = reached.groupBy("node").agg(F.max("reached").alias("core"))
+        stood = values.select("node", F.col("core").alias("before"))
+        values = scratch.write(stood.join(reached.hint("merge"), "node"))
+        scratch.drop(*written)
+        written = [tally, values]
+        if values.where("core < before").isEmpty():
             break
     else:
         raise RuntimeError(f"values still fall after {max_rounds} rounds")
-    known = vertices(transfers).join(degrees, "address", "left").join(values, "address", "left")
+    links.unpersist()
+    known = numbered.join(degrees, "node", "left").join(values, "node", "left")
     return known.select("address", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("core", F.lit(0)).alias("coreness"))
 
 
