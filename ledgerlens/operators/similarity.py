@@ -2,13 +2,15 @@
 
 A set-similarity join: each wallet's receivers are put in one common order, the rarest
 first. Two similar sets must share a receiver within a prefix of each, and their sizes
-can't differ much, so only wallets that meet there are compared. Nothing gathers a
-wallet's receivers in one row or one task, so the busiest take part like all others.
+can't differ much, so only wallets that meet there are compared. Each wallet also has a
+sketch of its receivers, which rules out most pairs that meet by chance before they leave
+their task. Nothing gathers a wallet's receivers in one row or one task, so the busiest
+take part like all others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import global_order
@@ -16,6 +18,15 @@ from ledgerlens.storage import Scratch
 
 # Absorbs rounding where a pair lies exactly at the limit.
 ROUNDING = 1e-9
+# A sketch has this many words of 64 bits; each receiver flips one bit.
+SKETCH_WORDS = 4
+
+
+def _sketch() -> list[Column]:
+    """Columns ``bits0``, ``bits1`` ...: two sets differ in at least as many receivers as their bits do."""
+    word = f"pmod(shiftright(xxhash64(receiver), 6), {SKETCH_WORDS})"
+    bit = "shiftleft(1L, cast(pmod(xxhash64(receiver), 64) as int))"
+    return [F.expr(f"bit_xor(if({word} = {i}, {bit}, 0L))").alias(f"bits{i}") for i in range(SKETCH_WORDS)]
 
 
 def shared_receiver_wallets(transfers: DataFrame, similarity: float = 0.5, least_receivers: int = 5) -> DataFrame:
@@ -32,26 +43,29 @@ def shared_receiver_wallets(transfers: DataFrame, similarity: float = 0.5, least
     payers = sets.groupBy("receiver").agg(F.count("*").alias("payers"))
     # The place in one global order, less that of the wallet's first row, is the place within the wallet.
     ordered = scratch.write(global_order(sets.join(payers, "receiver"), [F.col(c) for c in ("address", "payers", "receiver")], "at"))
-    firsts = ordered.groupBy("address").agg(F.min("at").alias("first"))
+    firsts = ordered.groupBy("address").agg(F.min("at").alias("first"), *_sketch())
     n, place = F.col("n"), F.col("at") - F.col("first") + 1
     prefix = n - F.ceil(n * similarity - ROUNDING) + 1
     prefixes = ordered.join(firsts, "address").withColumn("place", place).where(F.col("place") <= prefix)
-    prefixes = scratch.write(prefixes.select("address", "receiver", "n", "place"))
+    kept = ["address", "n", "place", *[f"bits{i}" for i in range(SKETCH_WORDS)]]
+    prefixes = scratch.write(prefixes.select("receiver", *kept))
 
     # The smaller set looks for partners in its own size band and in those that larger partners can reach.
     def band(size):
         return F.floor(F.log2(size + 0.5) / -F.log2(F.lit(similarity))).cast("int")
 
     small = prefixes.select("receiver", F.explode(F.array(band(n), band(n) + 1)).alias("band"),
-                            *[F.col(c).alias(f"{c}_s") for c in ("address", "n", "place")])
-    large = prefixes.select("receiver", band(n).alias("band"), *[F.col(c).alias(f"{c}_l") for c in ("address", "n", "place")])
+                            *[F.col(c).alias(f"{c}_s") for c in kept])
+    large = prefixes.select("receiver", band(n).alias("band"), *[F.col(c).alias(f"{c}_l") for c in kept])
     ordered_sizes = F.struct("n_s", "address_s") < F.struct("n_l", "address_l")
     # At the first receiver they share, what is left of both must still suffice.
     most = 1 + F.least(F.col("n_s") - F.col("place_s"), F.col("n_l") - F.col("place_l"))
     enough = similarity / (1 + similarity) * (F.col("n_s") + F.col("n_l")) - ROUNDING
+    differing = sum(F.bit_count(F.col(f"bits{i}_s").bitwiseXOR(F.col(f"bits{i}_l"))) for i in range(SKETCH_WORDS))
     pairs = scratch.write(
         small.join(large, ["receiver", "band"])
         .where(ordered_sizes & (F.col("n_s") >= F.col("n_l") * similarity - ROUNDING) & (most >= enough))
+        .where(F.col("n_s") + F.col("n_l") - differing >= 2 * enough)
         .select("address_s", "address_l", "n_s", "n_l")
         .distinct()
     )

@@ -13,6 +13,7 @@ from ledgerlens.operators.features import address_features
 from ledgerlens.operators.similarity import shared_receiver_wallets
 from ledgerlens.schema import TRANSFER_SCHEMA
 from ledgerlens.sources.tables import read_transfers
+from ledgerlens.storage import Scratch
 from tests.helpers import assert_same_rows
 
 
@@ -33,6 +34,25 @@ def test_pairs_of_a_dense_log_match_check_sql(spark):
     assert_same_rows(shared_receiver_wallets(log), expected)
 
 
+def test_wallets_that_meet_by_chance_are_not_compared(spark, monkeypatch):
+    # Made-up wallets of two kinds: each shares one rare receiver with one of the other kind; one has a twin.
+    paid = [(f"{kind}{i}", r) for i in range(20) for kind in "ab" for r in [f"rare{i}", *[f"{kind}-shop{k}" for k in range(9)]]]
+    paid += [("twin", r) for a, r in paid if a == "a0"]
+    log = spark.createDataFrame([(str(i), a, b, 1.0, i, "send", *"uUabcd") for i, (a, b) in enumerate(paid)], TRANSFER_SCHEMA)
+    compared, write = [], Scratch.write
+
+    def noted(scratch, df):
+        written = write(scratch, df)
+        if "address_l" in df.columns:
+            compared.append(written.count())
+        return written
+
+    monkeypatch.setattr(Scratch, "write", noted)
+    found = shared_receiver_wallets(log, similarity=0.9).collect()
+    assert [(r.address_a, r.address_b, r.shared) for r in found] == [("a0", "twin", 10)]
+    assert compared == [1]
+
+
 def test_top_ten_under_every_weighting(spark, small_dir):
     scored = scoring.scored_addresses(address_features(read_transfers(spark, small_dir))).cache()
     rows = scored.select("address", "batch_quant_score", "tx_count_score", "tx_amount_score").collect()
