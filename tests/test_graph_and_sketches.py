@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ledgerlens.operators import graph, sketches
+from ledgerlens.operators import communities, graph, sketches
 from ledgerlens.sources.tables import read_transfers
 from ledgerlens.storage import Scratch
 
@@ -174,7 +174,10 @@ def test_network_core_equals_a_plain_peel(spark, sf_dir, odd_dir, which):
     assert sorted(tuple(r) for r in rows) == sorted((a, links[a], core[a]) for a in partners)
 
 
-@pytest.mark.parametrize("algorithm, column", [(graph.address_pagerank, "pr"), (graph.network_core, "core")])
+@pytest.mark.parametrize(
+    "algorithm, column",
+    [(graph.address_pagerank, "pr"), (graph.network_core, "core"), (communities.wallet_communities, "inside")],
+)
 def test_rounds_send_no_table_through_the_driver(spark, small_dir, monkeypatch, algorithm, column):
     rounds, write = [], Scratch.write
 
