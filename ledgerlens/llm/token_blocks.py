@@ -14,11 +14,11 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +28,9 @@ from ledgerlens.llm.batches import slices
 BLOCK_IDS = 4096
 PACKED_PERCENTILE = 95
 SEGMENT_IDS = 1_000_000
-# Words a Python worker remembers; when the memory is full, those that the texts at hand repeat stay.
-REMEMBERED = 600_000
-MARKS = b".,;:!?"
+# Texts of about so many characters are tokenized together.
+SLICE_CHARS = 20_000_000
+MARKS = ".,;:!?"
 HEADER, BLOCK = struct.Struct("<4sQI"), struct.Struct("<IHBH")
 MAGIC = b"PFB1"
 
@@ -82,12 +82,12 @@ def unpack(segment: bytes, start: int = 0, stop: int | None = None) -> np.ndarra
 
 
 class WordTokenizer:
-    """The tokenizers library behind a memory of words.
+    """The tokenizers library, called once for each distinct word of many texts.
 
     For vocabularies that drop white space, lower-case the text and part
     letters from punctuation: the ids of a text are then the ids of its words
     in a row, and those of a word the ids of its lower-case letters and of the
-    marks behind them. Each distinct string is tokenized once.
+    marks behind them.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -97,51 +97,72 @@ class WordTokenizer:
         self.whole = Tokenizer.from_str(tokenizer_json)
         # For letters that are in normal form already, the steps before the merges are left out.
         self.normal = Tokenizer(self.whole.model)
-        self.normal.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words: dict[bytes, bytes] = {}
-        self.letters: dict[bytes, bytes] = {}
-
-    @staticmethod
-    def _tokenize(tokenizer, strings: list[bytes], known: dict) -> None:
+        lines, plain_bytes = pre_tokenizers.Split("\n", "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.normal.pre_tokenizer = pre_tokenizers.Sequence([lines, plain_bytes])
+        (self.line_end,) = self.normal.encode("\n", add_special_tokens=False).ids
+
+    def _of_letters(self, letters: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all strings in a row and the number of each one's; they are tokenized as lines of one text."""
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for i in range(0, len(letters), 10_000):
+            part = letters[i : i + 10_000]
+            (found,) = self.normal.encode_batch_fast(["\n".join([*part, ""])], add_special_tokens=False)
+            found = np.array(found.ids, np.uint32)
+            within = found != self.line_end
+            ids.append(found[within])
+            sizes.append(np.diff(np.flatnonzero(~within), prepend=-1) - 1)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _of_strings(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all strings in a row and the number of each one's, by every step of the vocabulary."""
+        ids, sizes = array("I"), []
         for i in range(0, len(strings), 10_000):
-            part = strings[i : i + 10_000]
-            found = tokenizer.encode_batch_fast([*map(bytes.decode, part)], add_special_tokens=False)
-            known.update(zip(part, [array("I", x.ids).tobytes() for x in found]))
-
-    def _learn(self, words: set[bytes]) -> None:
-        plain, other = [], []
-        for word in words:
-            core = word.rstrip(MARKS)
-            if core.isalpha():  # ASCII letters alone
-                plain.append((word, core.lower(), word[len(core) :]))
-                continue
-            letters = core.decode()
-            # The capital sigma has two small forms, which depend on its place.
-            if letters.lower().isalpha() and is_normalized("NFC", letters) and "\u03a3" not in letters:
-                plain.append((word, letters.lower().encode(), word[len(core) :]))
-            else:
-                other.append(word)
-        new = {letters for _, letters, _ in plain}
-        if len(self.letters) + len(new) > REMEMBERED:
-            self.letters = {w: self.letters[w] for w in new.intersection(self.letters)}
-        self._tokenize(self.normal, list(new.difference(self.letters)), self.letters)
-        rare: dict[bytes, bytes] = {b"": b""}
-        self._tokenize(self.whole, list({marks for _, _, marks in plain if marks}.union(other)), rare)
-        ids = self.letters
-        self.words.update([(word, ids[letters] + rare[marks]) for word, letters, marks in plain])
-        self.words.update([(word, rare[word]) for word in other])
+            for found in self.whole.encode_batch_fast(strings[i : i + 10_000], add_special_tokens=False):
+                sizes.append(len(found.ids))
+                ids.extend(found.ids)
+        return np.array(ids, np.uint32), np.array(sizes, np.int64)
+
+    def _of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row and the number of each one's."""
+        core = pc.ascii_rtrim(words, characters=MARKS)
+        other = pc.invert(pc.ascii_is_alpha(core))
+        lowered = pa.array([*map(plain_letters, core.filter(other).to_pylist())], core.type)
+        letters = pc.replace_with_mask(pc.ascii_lower(core), other, lowered)
+        # What follows the letters; all of a word that has to pass every step.
+        marked = pc.or_(pc.is_null(letters), pc.not_equal(core, words))
+        known = pc.if_else(pc.is_valid(letters), core, "")
+        rest = [word[len(core) :] for word, core in zip(words.filter(marked).to_pylist(), known.filter(marked).to_pylist())]
+        behind = pc.replace_with_mask(pa.repeat(pa.scalar("", words.type), len(words)), marked, pa.array(rest, words.type))
+        letters, behind = pc.fill_null(letters, "").dictionary_encode(), behind.dictionary_encode()
+        front, front_sizes = self._of_letters(letters.dictionary.to_pylist())
+        back, back_sizes = self._of_strings(behind.dictionary.to_pylist())
+        parts = np.stack([letters.indices.to_numpy(), behind.indices.to_numpy() + len(front_sizes)], axis=1)
+        sizes = np.concatenate([front_sizes, back_sizes])
+        return joined(np.concatenate([front, back]), np.cumsum(sizes) - sizes, sizes, parts.ravel()), sizes[parts].sum(axis=1)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
-        for some in slices(texts):
-            cut = [text.encode().split() for text in some]
-            met = set(chain.from_iterable(cut))
-            new = met.difference(self.words)
-            if len(self.words) + len(new) > REMEMBERED:
-                self.words = {w: self.words[w] for w in met.difference(new)}
-            self._learn(new)
-            for words in cut:
-                yield b"".join(map(self.words.__getitem__, words))
+        for some in slices(texts, SLICE_CHARS):
+            cut = pc.ascii_split_whitespace(pa.array(some, pa.large_string()))
+            words, ends = cut.flatten().dictionary_encode(), np.cumsum(pc.list_value_length(cut).to_numpy()).tolist()
+            ids, sizes = self._of_words(words.dictionary)
+            starts, places = np.cumsum(sizes) - sizes, words.indices.to_numpy()
+            for a, b in zip([0, *ends], ends):
+                yield joined(ids, starts, sizes, places[a:b]).astype("<u4").tobytes()
+
+
+def plain_letters(core: str) -> str | None:
+    """Lower-case letters that need no other step, or None."""
+    low = core.lower()
+    # The capital sigma has two small forms, which depend on its place.
+    return low if low.isalpha() and "\u03a3" not in core and is_normalized("NFC", core) else None
+
+
+def joined(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` that ``places`` names, one behind the other."""
+    size = sizes[places]
+    ends = np.cumsum(size)
+    return ids[np.repeat(starts[places] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 @lru_cache(maxsize=2)

@@ -338,6 +338,28 @@ def test_codecs_equal_the_library_on_random_texts():
     assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_new_words_reach_the_library_together():
+    from tokenizers import Tokenizer
+
+    # Made-up words, more than one call takes, some in capitals, with accents or marks.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh\u00e9", k=7)) for _ in range(25_000)]
+    texts = [" ".join(w.title() + "?!" if i % 3 else w for i, w in enumerate(words[at : at + 100])) for at in range(0, len(words), 100)]
+    text = read_vocabulary(vocabulary("word_bpe_49k.json"))
+    library, own = Tokenizer.from_str(text), token_blocks.WordTokenizer(text)
+    normal, passed = own.normal, []
+
+    class Counted:
+        def encode_batch_fast(self, strings, **options):
+            passed.append(len(strings))
+            return normal.encode_batch_fast(strings, **options)
+
+    own.normal = Counted()
+    got = [np.frombuffer(i, "<u4").tolist() for i in own.encode(texts)]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert 1 < sum(passed) < 10
+
+
 def test_licence_variants_match(spark):
     known = license_digests.known_licenses(spark)
     mit = next(r.text for r in known.collect() if r.license_id == "MIT")
